@@ -54,3 +54,18 @@ def materialize(df, name: str):
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_python_code(*packages) -> None:
+    """Send this library's Python code to Python workers by value.
+
+    Functions handed to ``mapInPandas`` or ``applyInPandasWithState`` are
+    pickled on the driver; by value, executors need no installed copy of the
+    package.
+    """
+    import importlib
+
+    from pyspark import cloudpickle
+
+    for name in packages or ("pitchside",):
+        cloudpickle.register_pickle_by_value(importlib.import_module(name))
