@@ -52,22 +52,23 @@ OVERRIDE_COLUMNS = (
     "birth_year", "set_at",
 )
 
-# Draft order inside a league: volunteers' children first (weakest rated
-# first, so the weakest volunteer's child leads), then everyone else strongest
-# first; unrated last in each block, older first on ties, then sign-up time
-# and id.  The evaluation columns only separate rows that are identical in
-# every output column.
-DRAFT_ORDER = (
-    F.col("head_coach").desc_nulls_last(),
-    F.col("head_coach2").desc_nulls_last(),
-    F.col("rating").desc_nulls_last(),
-    F.col("age").desc_nulls_last(),
-    F.col("registered_at").asc_nulls_last(),
-    F.col("registration_id").asc_nulls_last(),
-    F.col("workbook").asc_nulls_last(),
-    F.col("sheet").asc_nulls_last(),
-    F.col("sheet_row").asc_nulls_last(),
-)
+def draft_order():
+    """Draft order inside a league: volunteers' children first (weakest rated
+    first, so the weakest volunteer's child leads), then everyone else
+    strongest first; unrated last in each block, older first on ties, then
+    sign-up time and id.  The evaluation columns only separate rows that are
+    identical in every output column."""
+    return (
+        F.col("head_coach").desc_nulls_last(),
+        F.col("head_coach2").desc_nulls_last(),
+        F.col("rating").desc_nulls_last(),
+        F.col("age").desc_nulls_last(),
+        F.col("registered_at").asc_nulls_last(),
+        F.col("registration_id").asc_nulls_last(),
+        F.col("workbook").asc_nulls_last(),
+        F.col("sheet").asc_nulls_last(),
+        F.col("sheet_row").asc_nulls_last(),
+    )
 
 
 def validate_inputs(inputs: DraftInputs) -> None:
@@ -177,7 +178,7 @@ def prepare_players(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG):
     placed = placed_players(dated, inputs.birth_year_overrides)
     evals = distinct_evaluations(inputs.evaluations, cfg.evaluation_sheet)
     rated = _flags(attach_ratings(placed, evals))
-    ranked = rank_within(rated, LEAGUE_KEY, DRAFT_ORDER, rank_col="rank")
+    ranked = rank_within(rated, LEAGUE_KEY, draft_order(), rank_col="rank")
     return cur, dated, rejects, placed, ranked
 
 
