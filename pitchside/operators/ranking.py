@@ -14,8 +14,13 @@ sort instead, which splits a hot group across many tasks:
 4. rank = rows of the group in earlier partitions + position in this partition
    - first position of the group here + 1.
 
-The sorted, position-tagged rows are written once to the checkpoint folder
-before the small table is derived from them.  Positions depend on how rows
+Before choosing, the input is written once to the checkpoint folder and the
+largest group is counted.  When it holds at most ``single_task_limit`` rows,
+a plain window is exact and cheap: one task sorts at most that many rows.
+Only larger groups take the distributed path above.
+
+On the distributed path the sorted, position-tagged rows are written once to
+the checkpoint folder before the small table is derived from them.  Positions depend on how rows
 fall into partitions, so they must come from one computation: two lazy
 evaluations of the same sort could be partitioned differently by adaptive
 execution and no longer agree.
@@ -48,15 +53,44 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return reduce(lambda a, b: a & b, conds)
 
 
+# Largest group a single task may number with a plain window.
+SINGLE_TASK_LIMIT = 2_000_000
+
+
+def largest_group(df: DataFrame, partition_cols: Sequence[str]) -> int:
+    """Row count of the largest group (one small aggregate job)."""
+    counts = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.max("n")).first()[0] or 0
+
+
 def rank_within(
     df: DataFrame,
     partition_cols: Sequence[str],
     order_cols: Sequence[Column],
     rank_col: str = "rank",
     rank_type: str = "int",
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
-    """Add ``rank_col`` = 1..n within each group of ``partition_cols`` in ``order_cols`` order."""
+    """Add ``rank_col`` = 1..n within each group of ``partition_cols`` in ``order_cols`` order.
+
+    ``order_cols`` should order rows totally (ties only between rows equal in
+    every column), so the numbering is the same however often it is computed.
+    """
     partition_cols = list(partition_cols)
+    stored = materialize(df, "rank-input")
+    if largest_group(stored, partition_cols) <= single_task_limit:
+        window = Window.partitionBy(*partition_cols).orderBy(*order_cols)
+        return stored.withColumn(rank_col, F.row_number().over(window).cast(rank_type))
+    return _rank_distributed(stored, partition_cols, order_cols, rank_col, rank_type)
+
+
+def _rank_distributed(
+    df: DataFrame,
+    partition_cols: list[str],
+    order_cols: Sequence[Column],
+    rank_col: str,
+    rank_type: str,
+) -> DataFrame:
     sort_keys = [F.col(c).asc_nulls_last() for c in partition_cols] + list(order_cols)
     tagged = materialize(
         df.orderBy(*sort_keys)
