@@ -70,15 +70,23 @@ def rank_within(
     rank_col: str = "rank",
     rank_type: str = "int",
     single_task_limit: int = SINGLE_TASK_LIMIT,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = 1..n within each group of ``partition_cols`` in ``order_cols`` order.
 
     ``order_cols`` should order rows totally (ties only between rows equal in
     every column), so the numbering is the same however often it is computed.
+    ``largest`` is an upper bound on the group size when the caller already
+    knows one (from counts it computed anyway); otherwise the input is stored
+    and counted.
     """
     partition_cols = list(partition_cols)
-    stored = materialize(df, "rank-input")
-    if largest_group(stored, partition_cols) <= single_task_limit:
+    if largest is None:
+        stored = materialize(df, "rank-input")
+        largest = largest_group(stored, partition_cols)
+    else:
+        stored = df
+    if largest <= single_task_limit:
         window = Window.partitionBy(*partition_cols).orderBy(*order_cols)
         return stored.withColumn(rank_col, F.row_number().over(window).cast(rank_type))
     return _rank_distributed(stored, partition_cols, order_cols, rank_col, rank_type)

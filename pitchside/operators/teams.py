@@ -40,7 +40,12 @@ def league_goals(counts: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def team_slots(goals: DataFrame) -> DataFrame:
-    """Every slot 1..teams of every league with its slot key and team number."""
+    """Every slot 1..teams of every league with its slot key and team number.
+
+    A league's slots are numbered within the league; the largest league's team
+    count (read from the small goal table) decides whether one task may do it.
+    """
+    most_teams = goals.agg(F.max("teams")).first()[0] or 0
     chunks = goals.select(
         *LEAGUE_KEY,
         "teams",
@@ -61,6 +66,7 @@ def team_slots(goals: DataFrame) -> DataFrame:
         LEAGUE_KEY,
         [F.col("slot_key").asc(), F.col("slot").asc()],
         rank_col="team",
+        largest=most_teams,
     )
     return numbered.withColumn("slot", F.col("slot").cast("int"))
 

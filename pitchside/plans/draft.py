@@ -168,6 +168,11 @@ class Draft:
     def slots(self) -> DataFrame:
         return team_slots(self.goals)
 
+    def largest_scope(self) -> int:
+        """Drafted rows of the largest club and season (from the goal table)."""
+        per_scope = self.goals.groupBy("club", "season_year").agg(F.sum("n").alias("n"))
+        return per_scope.agg(F.max("n")).first()[0] or 0
+
 
 def prepare_players(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG):
     """Current, dated, rejects, placed and ranked rows (the draft's input)."""

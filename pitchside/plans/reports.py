@@ -45,9 +45,9 @@ def league_roster_filter(
     )
 
 
-def _positioned(df: DataFrame, order) -> DataFrame:
+def _positioned(df: DataFrame, order, largest: int | None = None) -> DataFrame:
     """Number rows 1.. within each club and season in the given order."""
-    return rank_within(df, list(SCOPE), order, "position", "int")
+    return rank_within(df, list(SCOPE), order, "position", "int", largest=largest)
 
 
 def roster_view(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
@@ -56,7 +56,7 @@ def roster_view(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
         F.col("league").asc(), F.col("team").asc(), F.col("rating").desc_nulls_last(),
         F.col("age").desc_nulls_last(), F.col("rank").asc(),
     ]
-    return _positioned(rows, order).select(
+    return _positioned(rows, order, d.largest_scope()).select(
         "club", "season_year", "position", "league", "team", "first_name", "last_name",
         "rating", "age", "head_coach",
     )
@@ -79,7 +79,7 @@ def roster_export(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
         F.col("rating").desc_nulls_last(), F.col("age").desc_nulls_last(),
         F.col("last_name").asc_nulls_last(), F.col("rank").asc(),
     ]
-    return _positioned(rows, order).select(*ROSTER_EXPORT_COLUMNS)
+    return _positioned(rows, order, d.largest_scope()).select(*ROSTER_EXPORT_COLUMNS)
 
 
 def split_roster_counts(roster: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def roster_by_coach_flag(d: Draft) -> DataFrame:
         F.col("league").asc(), F.col("team").asc(), F.col("parent_coach").asc(),
         F.col("last_name").asc_nulls_last(), F.col("rank").asc(),
     ]
-    return _positioned(rows, order).select(
+    return _positioned(rows, order, d.largest_scope()).select(
         "club", "season_year", "position", "league", "team", "last_name", "first_name",
         "age", "rating", "parent_coach",
     )
@@ -135,7 +135,7 @@ def roster_with_coach(d: Draft) -> DataFrame:
         F.col("league").asc(), F.col("team").asc(), F.col("last_name").asc_nulls_last(),
         F.col("rank").asc(),
     ]
-    return _positioned(rows, order).select(
+    return _positioned(rows, order, d.largest_scope()).select(
         "club", "season_year", "position", "league", "team", "last_name", "first_name",
         "age", "rating", "coach_last", "coach_first",
     )
@@ -212,7 +212,8 @@ def _summary_position(df: DataFrame) -> DataFrame:
         "age", league_bracket(F.col("league"))
     )
     order = [F.col("age").asc(), F.col("gender").asc(), F.col("measure").asc()]
-    return rank_within(split, list(SCOPE), order, "position", "int")
+    # at most two measures for each of the 16 leagues per club and season
+    return rank_within(split, list(SCOPE), order, "position", "int", largest=2 * len(LEAGUES))
 
 
 def team_summary(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
@@ -359,7 +360,8 @@ def league_counts(d: Draft) -> DataFrame:
 
 def global_draft_position(d: Draft) -> DataFrame:
     positioned = rank_within(
-        d.prepared, list(SCOPE), [F.col("league").asc(), F.col("rank").asc()], "position", "long"
+        d.prepared, list(SCOPE), [F.col("league").asc(), F.col("rank").asc()], "position", "long",
+        largest=d.largest_scope(),
     )
     return positioned.select("club", "season_year", "league", "rank", "position")
 
