@@ -34,6 +34,11 @@ def _current_keys(inputs: DraftInputs) -> DataFrame:
     )
 
 
+def player_keys_current(inputs: DraftInputs) -> DataFrame:
+    """(registration_id, club, season_year, player_key) of current registrations."""
+    return _current_keys(inputs)
+
+
 def _in_range(rating) -> F.Column:
     return F.when(rating.isNotNull(), (rating >= 1) & (rating <= 5))
 

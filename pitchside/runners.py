@@ -268,6 +268,20 @@ def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return P.approx_age_quantiles(ranked)
 
 
+def near_name_links(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.plans.linking import near_name_links as links
+
+    return links(load_folder(spark, folder))
+
+
+def rating_estimate_for_unrated(spark: SparkSession, folder: str) -> DataFrame:
+    from pitchside.plans.estimates import estimate_unrated
+
+    inputs = load_folder(spark, folder)
+    ranked = _prepare(inputs, APP_CONFIG)[-1]
+    return estimate_unrated(ranked, inputs)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "DataFrame", "SparkSession", "Sequence", "annotations", "APP_CONFIG", "SCRIPT_CONFIG",
     "COED_LEAGUES", "LEAGUES", "DraftConfig", "E", "R", "P", "PREPARED_COLUMNS",
