@@ -226,6 +226,23 @@ def team_summary(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
     )
 
 
+def team_summary_wide(d: Draft, teams: Sequence[int] = range(1, 17),
+                      leagues: Sequence[str] = LEAGUES) -> DataFrame:
+    """The balance table with one column per team number of an explicit range
+    (null where a league has fewer teams), as a spreadsheet shows it.  The
+    long form (``team_measures_long``) holds every team; the range keeps the
+    column count fixed however many teams a league forms."""
+    long = select_leagues(team_measures_long(d), leagues)
+    teams = list(teams)
+    wide = (
+        long.where(F.col("team").isin(teams))
+        .groupBy(*LEAGUE_KEY, "measure")
+        .pivot("team", teams)
+        .agg(F.first("average"))
+    )
+    return wide.select(*LEAGUE_KEY, "measure", *[F.col(str(t)) for t in teams])
+
+
 def team_summary_all(d: Draft) -> DataFrame:
     arrays = _team_arrays(d, None)
     counts = league_coach_count(d)
@@ -245,17 +262,26 @@ def team_gender_means(d: Draft) -> DataFrame:
     )
 
 
-def gender_label(gender) -> F.Column:
-    """'F' -> 'Girls' then 'M' -> 'Boys', substring-wise and case-sensitive."""
-    return F.replace(F.replace(gender, F.lit("F"), F.lit("Girls")), F.lit("M"), F.lit("Boys"))
+# Gender relabelling pairs: the app's export codes and the script's words.
+APP_GENDER_LABELS = (("F", "Girls"), ("M", "Boys"))
+SCRIPT_GENDER_LABELS = (("Female", "Girls"), ("Male", "Boys"))
+
+
+def gender_label(gender, pairs=APP_GENDER_LABELS) -> F.Column:
+    """Replace each pair's text in turn, substring-wise and case-sensitive
+    ('F' -> 'Girls', then 'M' -> 'Boys' for the app's codes)."""
+    out = gender
+    for old, new in pairs:
+        out = F.replace(out, F.lit(old), F.lit(new))
+    return out
 
 
-def team_size_counts(d: Draft) -> DataFrame:
+def team_size_counts(d: Draft, pairs=APP_GENDER_LABELS) -> DataFrame:
     rows = d.teams.select(
         "club",
         "season_year",
         league_bracket(F.col("league")).alias("bracket"),
-        gender_label(F.col("gender")).alias("gender_label"),
+        gender_label(F.col("gender"), pairs).alias("gender_label"),
         "team",
     ).withColumn("bracket_order", bracket_order(F.col("bracket")))
     return rows.groupBy(
