@@ -284,7 +284,9 @@ TEAM_CONTACT_LISTS_SQL = APP + f"""SELECT club, season_year, league, team,
 FROM teams GROUP BY ALL"""
 
 TEAM_GENDER_MEANS_SQL = SCRIPT + """SELECT club, season_year, league, team, gender,
-  count(*) AS players, avg(rating) AS rating, avg(age) AS age
+  count(*) AS players,
+  sum(CAST(round(rating * 1000000) AS BIGINT)) / (count(rating) * 1000000.0) AS rating,
+  sum(age_tenths) / (count(age_tenths) * 10.0) AS age
 FROM teams WHERE league NOT IN ('Coed_19U', 'Coed_Adult') GROUP BY ALL"""
 
 TARGET_PRESET_COMPARISON_SQL = APP + f"""SELECT g.club, g.season_year, g.league, g.n,

@@ -183,7 +183,8 @@ def prepare_players(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG):
     placed = placed_players(dated, inputs.birth_year_overrides)
     evals = distinct_evaluations(inputs.evaluations, cfg.evaluation_sheet)
     rated = _flags(attach_ratings(placed, evals))
-    ranked = rank_within(rated, LEAGUE_KEY, draft_order(), rank_col="rank")
+    kept = rated.select(*STORED_COLUMNS)
+    ranked = rank_within(kept, LEAGUE_KEY, draft_order(), rank_col="rank")
     return cur, dated, rejects, placed, ranked
 
 
@@ -197,6 +198,15 @@ def build_draft(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG) -> Draft:
     return Draft(cur, dated, rejects, placed, ranked, goals, teams)
 
 
+# Columns of a prepared row that later steps read; the rest of the raw
+# registration stays behind when the ranking stores its input.
+STORED_COLUMNS = (
+    "club", "season_year", "league", "registration_id", "player_key", "first_name",
+    "last_name", "parent_name", "birth_year", "age", "age_tenths", "rating", "head_coach",
+    "head_coach2", "coach_email", "notes", "gender", "account_first_name", "account_last_name",
+    "account_email", "account_phone", "registered_at", "workbook", "sheet", "sheet_row",
+)
+
 PREPARED_COLUMNS = (
     "club", "season_year", "league", "rank", "registration_id", "player_key",
     "first_name", "last_name", "parent_name", "birth_year", "age", "rating",

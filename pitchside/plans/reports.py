@@ -254,11 +254,25 @@ def team_summary_all(d: Draft) -> DataFrame:
 
 
 def team_gender_means(d: Draft) -> DataFrame:
+    """Unrounded means per team and registered gender outside the coed leagues.
+
+    Sums are taken over whole millionths of a rating and tenths of a year, so
+    each mean is one division of exact integers, independent of row order.
+    """
     rows = d.teams.where(~F.col("league").isin(list(COED_LEAGUES)))
-    return rows.groupBy(*TEAM_KEY, "gender").agg(
+    agg = rows.groupBy(*TEAM_KEY, "gender").agg(
         F.count(F.lit(1)).alias("players"),
-        F.avg("rating").alias("rating"),
-        F.avg("age").alias("age"),
+        F.sum(micro_units(F.col("rating"))).alias("rating_micro"),
+        F.count("rating").alias("rated"),
+        F.sum("age_tenths").alias("age_tenths"),
+        F.count("age_tenths").alias("aged"),
+    )
+    return agg.select(
+        *TEAM_KEY,
+        "gender",
+        "players",
+        (F.col("rating_micro") / (F.col("rated") * F.lit(1_000_000.0))).alias("rating"),
+        (F.col("age_tenths") / (F.col("aged") * F.lit(10.0))).alias("age"),
     )
 
 
