@@ -442,6 +442,119 @@ FROM registrations WHERE city IS NOT NULL AND city <> '' GROUP BY lower(city)"""
 ROWS_MATCHING_VALUE_SQL = """SELECT export_file, src_order, registration_id, gender AS matched_value
 FROM registrations WHERE lower(gender) = 'm'"""
 
+_ROSTER_EXPORT_CTE = """roster AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY club, season_year ORDER BY league, team,
+    head_coach DESC, rating DESC NULLS LAST, age DESC NULLS LAST,
+    player_last_name NULLS LAST, rank) AS INTEGER) AS position FROM teams)"""
+
+SPLIT_ROSTER_BY_TEAM_SQL = APP.rstrip() + ",\n" + _ROSTER_EXPORT_CTE + """
+SELECT club, season_year, league, team, count(*) AS n_players, min(position) AS first_position
+FROM roster GROUP BY ALL"""
+
+TEAM_PRACTICE_CONFLICTS_SQL = APP.rstrip() + ",\n" + _ROSTER_EXPORT_CTE + f"""
+SELECT club, season_year, league, team, count(*) AS n_conflicts,
+  list(coalesce(player_first_name, '') || ' ' || coalesce(player_last_name, '') ORDER BY position)
+    AS players,
+  list(notes ORDER BY position) AS notes
+FROM roster WHERE notes IS NOT NULL AND {_trim('notes')} <> '' GROUP BY ALL"""
+
+LEAGUE_ROSTER_FILTER_SQL = APP + """SELECT club, season_year, league, CAST(rank AS INTEGER) AS rank,
+  registration_id, rating, age, head_coach, goal, team FROM teams"""
+
+DISTINCT_VALUES_FIRST_SEEN_SQL = """SELECT CAST(row_number() OVER (ORDER BY first_position) AS INTEGER)
+    AS seen_order, value, first_position, n_rows FROM (
+  SELECT arg_min(city, pos) AS value, min(pos) AS first_position, count(*) AS n_rows FROM (
+    SELECT city, row_number() OVER (ORDER BY exported_at, export_file, src_order) AS pos
+    FROM registrations)
+  WHERE city IS NOT NULL AND city <> '' GROUP BY lower(city))"""
+
+DUPLICATE_REGISTRATIONS_SQL = (
+    "WITH " + CURRENT + ",\n" + _dated("mdy", False) + f"""
+SELECT club, season_year, {_key('player_first_name', 'player_last_name')} AS player_key,
+  bd AS birth_date, list_sort(list(DISTINCT registration_id)) AS registration_ids,
+  count(DISTINCT registration_id) AS n
+FROM dated WHERE bd IS NOT NULL GROUP BY ALL HAVING count(DISTINCT registration_id) >= 2"""
+)
+
+_AUDITED = ("player_id", "player_first_name", "player_last_name", "account_first_name",
+            "account_last_name", "account_email", "account_phone", "birth_date", "gender",
+            "volunteer_head_coach", "practice_conflict", "address", "city", "medical_release")
+
+REGISTRATION_CHANGES_SQL = """SELECT registration_id, n_versions, first_updated_at, last_updated_at,
+  list_filter([""" + ", ".join(
+    f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in sorted(_AUDITED)
+) + """], lambda x: x IS NOT NULL) AS changed_columns
+FROM (
+  SELECT registration_id, count(*) AS n_versions, min(updated_at) AS first_updated_at,
+    max(updated_at) AS last_updated_at,
+    arg_min({""" + ", ".join(f"'{c}': {c}" for c in _AUDITED) + """},
+      (updated_at, exported_at, src_order)) AS f,
+    arg_max({""" + ", ".join(f"'{c}': {c}" for c in _AUDITED) + """},
+      (updated_at, exported_at, src_order)) AS l
+  FROM (SELECT DISTINCT * FROM registrations) GROUP BY registration_id)
+WHERE n_versions >= 2"""
+
+EVALUATION_MATCH_RATES_SQL = (
+    "WITH " + CURRENT + f""",
+keys AS (SELECT DISTINCT club, season_year,
+  {_key('player_first_name', 'player_last_name')} AS player_key FROM cur),
+ev_all AS (SELECT DISTINCT * FROM evaluations)
+SELECT e.workbook, e.sheet, bool_or(e.sheet_index = 1) AS first_sheet, count(*) AS n_rows,
+  max(r.raw_rows) - count(*) AS duplicate_rows,
+  count(k.player_key) AS matched,
+  count(*) FILTER (WHERE e.rating IS NULL) AS null_ratings,
+  count(*) FILTER (WHERE e.rating < 1 OR e.rating > 5) AS out_of_range
+FROM ev_all e
+JOIN (SELECT workbook, sheet, count(*) AS raw_rows FROM evaluations GROUP BY ALL) r
+  USING (workbook, sheet)
+LEFT JOIN keys k ON k.club = e.club AND k.season_year = e.season_year
+  AND k.player_key = {_key('e.player_first_name', 'e.player_last_name')}
+GROUP BY e.workbook, e.sheet"""
+)
+
+
+def _summary(app: bool) -> str:
+    chain_sql = APP if app else SCRIPT
+    means = chain_sql.rstrip() + ",\n" + """means AS (""" + _TEAM_MEANS + """),
+long AS (SELECT club, season_year, league, team, measure, average
+  FROM means UNPIVOT INCLUDE NULLS (average FOR measure IN (rating, age))),
+arrays AS (SELECT club, season_year, league, measure, list(average ORDER BY team) AS averages
+  FROM long GROUP BY ALL),
+per_league AS (SELECT club, season_year, league, CAST(coalesce(sum(head_coach), 0) AS BIGINT) AS vol,
+  max(goal) AS goal FROM teams GROUP BY ALL)
+"""
+    if app:
+        cols = """CAST(p.goal AS VARCHAR) || ' coach goal' AS goal,
+  CAST(p.vol AS VARCHAR) || ' volunteer' AS coaches"""
+    else:
+        cols = "p.vol AS coach_count"
+    return means + f"""SELECT a.club, a.season_year,
+  CAST(row_number() OVER (PARTITION BY a.club, a.season_year ORDER BY split_part(a.league, '_', 2),
+    split_part(a.league, '_', 1), a.measure) AS INTEGER) AS position,
+  split_part(a.league, '_', 1) AS gender, split_part(a.league, '_', 2) AS age, a.measure,
+  a.averages, {cols}
+FROM arrays a JOIN per_league p USING (club, season_year, league)"""
+
+
+TEAM_SUMMARY_SQL = _summary(True)
+TEAM_SUMMARY_ALL_SQL = _summary(False)
+
+_LEAGUE_NAMES = ("Boys_5U", "Girls_5U", "Boys_6U", "Girls_6U", "Boys_7U", "Girls_7U", "Boys_8U",
+                 "Girls_8U", "Boys_10U", "Girls_10U", "Boys_12U", "Girls_12U", "Boys_14U",
+                 "Girls_14U", "Coed_19U", "Coed_Adult")
+
+COACH_GRID_SQL = SCRIPT.rstrip() + """,
+cells AS (
+  SELECT club, season_year, league, team,
+    coalesce(list_sort(list_distinct(list(account_last_name)
+      FILTER (WHERE head_coach = 1 AND account_last_name IS NOT NULL))), []) AS names
+  FROM teams GROUP BY ALL)
+SELECT club, season_year, team, """ + ", ".join(
+    f"any_value(CASE WHEN len(names) > 0 THEN names ELSE ['---'] END) "
+    f"FILTER (WHERE league = '{x}') AS {x}" for x in _LEAGUE_NAMES
+) + """
+FROM cells GROUP BY club, season_year, team"""
+
 BY_QUERY = {
     "registration_latest": REGISTRATION_LATEST_SQL,
     "parsed_birth_dates": PARSED_BIRTH_DATES_SQL,
@@ -487,4 +600,14 @@ BY_QUERY = {
     "league_dimension": LEAGUE_DIMENSION_SQL,
     "split_table_by_key": SPLIT_TABLE_BY_KEY_SQL,
     "rows_matching_value": ROWS_MATCHING_VALUE_SQL,
+    "split_roster_by_team": SPLIT_ROSTER_BY_TEAM_SQL,
+    "team_practice_conflicts": TEAM_PRACTICE_CONFLICTS_SQL,
+    "league_roster_filter": LEAGUE_ROSTER_FILTER_SQL,
+    "distinct_values_first_seen": DISTINCT_VALUES_FIRST_SEEN_SQL,
+    "duplicate_registrations": DUPLICATE_REGISTRATIONS_SQL,
+    "registration_changes": REGISTRATION_CHANGES_SQL,
+    "evaluation_match_rates": EVALUATION_MATCH_RATES_SQL,
+    "team_summary": TEAM_SUMMARY_SQL,
+    "team_summary_all": TEAM_SUMMARY_ALL_SQL,
+    "coach_grid": COACH_GRID_SQL,
 }
