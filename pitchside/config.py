@@ -49,6 +49,10 @@ LAST_SLOT_KEY = 99999
 # Text shown when a team has no volunteer coach.
 NO_COACH = "---"
 
+# Largest group (rows) that one task may number with a plain window; larger
+# groups are ranked with the distributed range-sort operator.
+SINGLE_TASK_LIMIT = 2_000_000
+
 APP = "app"
 SCRIPT = "script"
 
@@ -77,6 +81,7 @@ class DraftConfig:
     drop_missing_player_id: bool = False
     as_of: _dt.date | None = None
     leagues: tuple[str, ...] = field(default=LEAGUES)
+    single_task_limit: int = SINGLE_TASK_LIMIT
 
     def __post_init__(self):
         if self.date_rule not in (MDY, YMD):

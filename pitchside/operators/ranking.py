@@ -53,8 +53,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return reduce(lambda a, b: a & b, conds)
 
 
-# Largest group a single task may number with a plain window.
-SINGLE_TASK_LIMIT = 2_000_000
+from pitchside.config import SINGLE_TASK_LIMIT
 
 
 def largest_group(df: DataFrame, partition_cols: Sequence[str]) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.config import SINGLE_TASK_LIMIT
 from pitchside.functions.numbers import round_half_even_ratio
 from pitchside.functions.teams import slot_key, slot_of, teams_for_goal
 from pitchside.operators.ranking import rank_within
@@ -39,7 +40,7 @@ def league_goals(counts: DataFrame, targets: DataFrame) -> DataFrame:
     ).withColumn("teams", teams_for_goal(F.col("goal")).cast("int"))
 
 
-def team_slots(goals: DataFrame) -> DataFrame:
+def team_slots(goals: DataFrame, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Every slot 1..teams of every league with its slot key and team number.
 
     A league's slots are numbered within the league; the largest league's team
@@ -67,11 +68,14 @@ def team_slots(goals: DataFrame) -> DataFrame:
         [F.col("slot_key").asc(), F.col("slot").asc()],
         rank_col="team",
         largest=most_teams,
+        single_task_limit=single_task_limit,
     )
     return numbered.withColumn("slot", F.col("slot").cast("int"))
 
 
-def deal_teams(ranked: DataFrame, goals: DataFrame) -> DataFrame:
+def deal_teams(
+    ranked: DataFrame, goals: DataFrame, single_task_limit: int = SINGLE_TASK_LIMIT
+) -> DataFrame:
     """Give every ranked row its goal and team number.
 
     Rank r goes to slot ((r - 1) mod teams) + 1; the slot's team number comes
@@ -81,5 +85,5 @@ def deal_teams(ranked: DataFrame, goals: DataFrame) -> DataFrame:
     with_goal = ranked.join(
         goals.select(*LEAGUE_KEY, "goal", "teams"), list(LEAGUE_KEY), "left"
     ).withColumn("slot", slot_of(F.col("rank"), F.col("teams")).cast("int"))
-    numbers = team_slots(goals).select(*LEAGUE_KEY, "slot", "team")
+    numbers = team_slots(goals, single_task_limit).select(*LEAGUE_KEY, "slot", "team")
     return with_goal.join(numbers, [*LEAGUE_KEY, "slot"], "left")

@@ -164,9 +164,10 @@ class Draft:
     prepared: DataFrame
     goals: DataFrame
     teams: DataFrame
+    cfg: DraftConfig = APP_CONFIG
 
     def slots(self) -> DataFrame:
-        return team_slots(self.goals)
+        return team_slots(self.goals, self.cfg.single_task_limit)
 
     def largest_scope(self) -> int:
         """Drafted rows of the largest club and season (from the goal table)."""
@@ -184,7 +185,9 @@ def prepare_players(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG):
     evals = distinct_evaluations(inputs.evaluations, cfg.evaluation_sheet)
     rated = _flags(attach_ratings(placed, evals))
     kept = rated.select(*STORED_COLUMNS)
-    ranked = rank_within(kept, LEAGUE_KEY, draft_order(), rank_col="rank")
+    ranked = rank_within(
+        kept, LEAGUE_KEY, draft_order(), rank_col="rank", single_task_limit=cfg.single_task_limit
+    )
     return cur, dated, rejects, placed, ranked
 
 
@@ -194,8 +197,8 @@ def build_draft(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG) -> Draft:
     cur, dated, rejects, placed, ranked = prepare_players(inputs, cfg)
     counts = ranked.groupBy(*LEAGUE_KEY).agg(F.count(F.lit(1)).alias("n"))
     goals = league_goals(counts, preset_targets(inputs.league_targets, cfg.preset))
-    teams = deal_teams(ranked, goals)
-    return Draft(cur, dated, rejects, placed, ranked, goals, teams)
+    teams = deal_teams(ranked, goals, cfg.single_task_limit)
+    return Draft(cur, dated, rejects, placed, ranked, goals, teams, cfg)
 
 
 # Columns of a prepared row that later steps read; the rest of the raw

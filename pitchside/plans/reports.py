@@ -45,9 +45,12 @@ def league_roster_filter(
     )
 
 
-def _positioned(df: DataFrame, order, largest: int | None = None) -> DataFrame:
+def _positioned(df: DataFrame, order, d: Draft) -> DataFrame:
     """Number rows 1.. within each club and season in the given order."""
-    return rank_within(df, list(SCOPE), order, "position", "int", largest=largest)
+    return rank_within(
+        df, list(SCOPE), order, "position", "int", largest=d.largest_scope(),
+        single_task_limit=d.cfg.single_task_limit,
+    )
 
 
 def roster_view(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
@@ -56,7 +59,7 @@ def roster_view(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
         F.col("league").asc(), F.col("team").asc(), F.col("rating").desc_nulls_last(),
         F.col("age").desc_nulls_last(), F.col("rank").asc(),
     ]
-    return _positioned(rows, order, d.largest_scope()).select(
+    return _positioned(rows, order, d).select(
         "club", "season_year", "position", "league", "team", "first_name", "last_name",
         "rating", "age", "head_coach",
     )
@@ -79,7 +82,7 @@ def roster_export(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
         F.col("rating").desc_nulls_last(), F.col("age").desc_nulls_last(),
         F.col("last_name").asc_nulls_last(), F.col("rank").asc(),
     ]
-    return _positioned(rows, order, d.largest_scope()).select(*ROSTER_EXPORT_COLUMNS)
+    return _positioned(rows, order, d).select(*ROSTER_EXPORT_COLUMNS)
 
 
 def split_roster_counts(roster: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def roster_by_coach_flag(d: Draft) -> DataFrame:
         F.col("league").asc(), F.col("team").asc(), F.col("parent_coach").asc(),
         F.col("last_name").asc_nulls_last(), F.col("rank").asc(),
     ]
-    return _positioned(rows, order, d.largest_scope()).select(
+    return _positioned(rows, order, d).select(
         "club", "season_year", "position", "league", "team", "last_name", "first_name",
         "age", "rating", "parent_coach",
     )
@@ -135,7 +138,7 @@ def roster_with_coach(d: Draft) -> DataFrame:
         F.col("league").asc(), F.col("team").asc(), F.col("last_name").asc_nulls_last(),
         F.col("rank").asc(),
     ]
-    return _positioned(rows, order, d.largest_scope()).select(
+    return _positioned(rows, order, d).select(
         "club", "season_year", "position", "league", "team", "last_name", "first_name",
         "age", "rating", "coach_last", "coach_first",
     )
@@ -401,7 +404,7 @@ def league_counts(d: Draft) -> DataFrame:
 def global_draft_position(d: Draft) -> DataFrame:
     positioned = rank_within(
         d.prepared, list(SCOPE), [F.col("league").asc(), F.col("rank").asc()], "position", "long",
-        largest=d.largest_scope(),
+        largest=d.largest_scope(), single_task_limit=d.cfg.single_task_limit,
     )
     return positioned.select("club", "season_year", "league", "rank", "position")
 

@@ -71,3 +71,23 @@ def test_missing_column_fails_fast(spark, data_dir):
     )
     with pytest.raises(MissingColumnsError):
         build_draft(broken)
+
+
+def test_distributed_ranking_gives_the_same_draft(spark, data_dir):
+    """Forcing every ranking onto the range-sort path (as for a club holding a
+    large share of all rows) changes no assignment, roster position or team number."""
+    from dataclasses import replace
+
+    from pitchside.config import APP_CONFIG
+    from pitchside.plans.reports import roster_export
+
+    inputs = load_folder(spark, f"{data_dir}/odd")
+    small = build_draft(inputs)
+    split = build_draft(inputs, replace(APP_CONFIG, single_task_limit=0))
+
+    def ordered(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: [(v is None, v) for v in t])
+
+    cols = ["club", "season_year", "league", "rank", "registration_id", "rating", "goal", "team"]
+    assert ordered(small.teams.select(*cols)) == ordered(split.teams.select(*cols))
+    assert ordered(roster_export(small)) == ordered(roster_export(split))
