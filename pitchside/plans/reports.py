@@ -153,26 +153,42 @@ def volunteer_coaches(d: Draft) -> DataFrame:
     )
 
 
-def team_means(d: Draft) -> DataFrame:
-    """Mean rating and age per team, rounded half to even to one decimal on the
-    exact quotient (sums of whole millionths and tenths, not of doubles)."""
-    agg = d.teams.groupBy(*TEAM_KEY).agg(
+def team_stats(d: Draft) -> DataFrame:
+    """One pass over the dealt rows: per team its size, exact sums for the
+    means, volunteers and the league's goal.  League-level reports sum these
+    small rows instead of reading the players again."""
+    return d.teams.groupBy(*TEAM_KEY).agg(
         F.count(F.lit(1)).alias("players"),
         F.sum(micro_units(F.col("rating"))).alias("rating_micro"),
         F.count("rating").alias("rated"),
         F.sum("age_tenths").alias("age_tenths"),
         F.count("age_tenths").alias("aged"),
+        F.coalesce(F.sum("head_coach"), F.lit(0)).cast("long").alias("volunteers"),
+        F.max("goal").alias("goal"),
+        F.max("teams").alias("teams"),
     )
+
+
+def _means_of(stats: DataFrame) -> DataFrame:
     rating = round_half_even_ratio(F.col("rating_micro"), F.col("rated") * 100_000) / F.lit(10.0)
     age = round_half_even_ratio(F.col("age_tenths"), F.col("aged")) / F.lit(10.0)
-    return agg.select(*TEAM_KEY, "players", rating.alias("rating"), age.alias("age"))
+    return stats.select(*TEAM_KEY, "players", rating.alias("rating"), age.alias("age"))
 
 
-def team_measures_long(d: Draft) -> DataFrame:
-    means = team_means(d)
+def team_means(d: Draft) -> DataFrame:
+    """Mean rating and age per team, rounded half to even to one decimal on the
+    exact quotient (sums of whole millionths and tenths, not of doubles)."""
+    return _means_of(team_stats(d))
+
+
+def _long(means: DataFrame) -> DataFrame:
     return means.unpivot(list(TEAM_KEY), ["rating", "age"], "measure", "average")
 
 
+def team_measures_long(d: Draft) -> DataFrame:
+    return _long(team_means(d))
+
+
 def _league_volunteers(d: Draft) -> DataFrame:
     return d.teams.groupBy(*LEAGUE_KEY).agg(
         F.coalesce(F.sum("head_coach"), F.lit(0)).cast("long").alias("volunteers"),
@@ -196,12 +212,10 @@ def league_coach_count(d: Draft) -> DataFrame:
     return _league_volunteers(d).select(*LEAGUE_KEY, F.col("volunteers").alias("coach_count"))
 
 
-def _team_arrays(d: Draft, leagues: Sequence[str] | None) -> DataFrame:
+def _team_arrays(stats: DataFrame) -> DataFrame:
     """Team means in long form, gathered per league and measure into an array
     ordered by team number."""
-    means = team_measures_long(d)
-    if leagues is not None:
-        means = select_leagues(means, leagues)
+    means = _long(_means_of(stats))
     return means.groupBy(*LEAGUE_KEY, "measure").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("team", "average"))), lambda s: s["average"]
@@ -219,9 +233,20 @@ def _summary_position(df: DataFrame) -> DataFrame:
     return rank_within(split, list(SCOPE), order, "position", "int", largest=2 * len(LEAGUES))
 
 
+def _league_totals(stats: DataFrame) -> DataFrame:
+    return stats.groupBy(*LEAGUE_KEY).agg(
+        F.sum("volunteers").cast("long").alias("volunteers"), F.max("goal").alias("goal")
+    )
+
+
 def team_summary(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
-    arrays = _team_arrays(d, leagues)
-    labels = coach_coverage(d).select(*LEAGUE_KEY, "goal_label", "coaches_label")
+    stats = select_leagues(team_stats(d), leagues)
+    arrays = _team_arrays(stats)
+    labels = _league_totals(stats).select(
+        *LEAGUE_KEY,
+        F.concat(F.col("goal").cast("string"), F.lit(" coach goal")).alias("goal_label"),
+        F.concat(F.col("volunteers").cast("string"), F.lit(" volunteer")).alias("coaches_label"),
+    )
     joined = arrays.join(labels, list(LEAGUE_KEY), "left")
     return _summary_position(joined).select(
         "club", "season_year", "position", "gender", "age", "measure", "averages",
@@ -247,8 +272,9 @@ def team_summary_wide(d: Draft, teams: Sequence[int] = range(1, 17),
 
 
 def team_summary_all(d: Draft) -> DataFrame:
-    arrays = _team_arrays(d, None)
-    counts = league_coach_count(d)
+    stats = team_stats(d)
+    arrays = _team_arrays(stats)
+    counts = _league_totals(stats).select(*LEAGUE_KEY, F.col("volunteers").alias("coach_count"))
     joined = arrays.join(counts, list(LEAGUE_KEY), "left")
     return _summary_position(joined).select(
         "club", "season_year", "position", "gender", "age", "measure", "averages",
@@ -342,7 +368,7 @@ def volunteer_coverage_gaps(d: Draft) -> DataFrame:
 
 
 def team_balance_report(d: Draft) -> DataFrame:
-    means = team_means(d)
+    means = _means_of(team_stats(d))
     return means.groupBy(*LEAGUE_KEY).agg(
         F.count(F.lit(1)).alias("teams"),
         F.min("players").alias("min_size"),
