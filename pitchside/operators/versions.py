@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION_ORDER = ("updated_at", "exported_at", "src_order", "export_file")
@@ -12,16 +12,18 @@ def current_registrations(regs: DataFrame) -> DataFrame:
     """One row per registration_id: the version with the greatest updated_at,
     then exported_at, then src_order.  Whole-row repeats count once.
 
-    A ``max_by`` aggregate keeps the work map-side: each task reduces its rows
-    to one per registration before the shuffle, so re-loaded exports and edits
-    cost no extra shuffle volume.
+    Rows are hash-partitioned by registration_id and each partition is sorted
+    and filtered in parallel; a registration has only a few versions, so no
+    partition is hot.  (A sort-based ``max_by`` aggregate would sort every
+    scan task's rows before the shuffle for little reduction.)
     """
-    others = [c for c in regs.columns if c != "registration_id"]
-    version = F.struct(*[F.col(c) for c in VERSION_ORDER])
+    newest_first = Window.partitionBy("registration_id").orderBy(
+        *[F.col(c).desc_nulls_last() for c in VERSION_ORDER]
+    )
     return (
-        regs.groupBy("registration_id")
-        .agg(F.max_by(F.struct(*others), version).alias("__v"))
-        .select("registration_id", *[F.col("__v." + c).alias(c) for c in others])
+        regs.withColumn("__version", F.row_number().over(newest_first))
+        .where(F.col("__version") == 1)
+        .drop("__version")
     )
 
 
@@ -34,8 +36,11 @@ def distinct_evaluations(evals: DataFrame, sheet: str | None = None) -> DataFram
     chosen = evals.where(F.col("sheet_index") == 1) if sheet is None else evals.where(
         F.col("sheet") == F.lit(sheet)
     )
-    return chosen.dropDuplicates(["workbook", "sheet", "sheet_row"])
+    return chosen.distinct()
 
 
 def all_distinct_evaluations(evals: DataFrame) -> DataFrame:
-    return evals.dropDuplicates(["workbook", "sheet", "sheet_row"])
+    """Distinct evaluation rows.  Rows sharing (workbook, sheet, sheet_row) are
+    whole-row copies of one row, so a hash ``distinct`` over the columns keeps
+    one per key without sorting."""
+    return evals.distinct()

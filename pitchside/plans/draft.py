@@ -90,13 +90,12 @@ def with_birth_dates(cur: DataFrame, cfg: DraftConfig = APP_CONFIG) -> DataFrame
     """Add as_of, the parsed birth_date and ``valid`` (parsed and not after as_of)."""
     as_of = season_as_of(F.col("season_year"), cfg.as_of)
     parsed = parse_birth_date(F.col("birth_date"), cfg.date_rule)
-    return (
-        cur.withColumn("as_of", as_of)
-        .withColumn("birth_date_parsed", parsed)
-        .withColumn(
-            "valid",
-            F.coalesce(F.col("birth_date_parsed") <= F.col("as_of"), F.lit(False)),
-        )
+    return cur.withColumns(
+        {
+            "as_of": as_of,
+            "birth_date_parsed": parsed,
+            "valid": F.coalesce(parsed <= as_of, F.lit(False)),
+        }
     )
 
 
@@ -115,41 +114,40 @@ def rejects_of(dated: DataFrame) -> DataFrame:
 
 def placed_players(dated: DataFrame, overrides: DataFrame) -> DataFrame:
     """Valid rows with player_key, birth years, age and league."""
-    valid = dated.where(F.col("valid")).withColumn(
-        "player_key", player_key(F.col("player_first_name"), F.col("player_last_name"))
-    ).withColumn("date_birth_year", F.year("birth_date_parsed").cast("int"))
+    valid = dated.where(F.col("valid")).withColumns(
+        {
+            "player_key": player_key(F.col("player_first_name"), F.col("player_last_name")),
+            "date_birth_year": F.year("birth_date_parsed").cast("int"),
+        }
+    )
     corrected = apply_overrides(valid, overrides)
     tenths = age_tenths(F.col("birth_date_parsed"), F.col("as_of"))
     br = bracket(F.col("birth_year"), F.col("season_year"))
-    return (
-        corrected.withColumn("age_tenths", tenths)
-        .withColumn("age", F.col("age_tenths") / F.lit(10.0))
-        .withColumn("bracket", br)
-        .withColumn("league", league(F.col("bracket"), F.col("gender")))
-    )
+    return corrected.withColumns(
+        {"age_tenths": tenths, "age": tenths / F.lit(10.0), "bracket": br}
+    ).withColumn("league", league(F.col("bracket"), F.col("gender")))
 
 
 def _flags(rated: DataFrame) -> DataFrame:
     vol = F.col("volunteer_head_coach")
     head_coach = F.when(vol.isNull() | (vol == ""), F.lit(0)).otherwise(F.lit(1))
-    return (
-        rated.withColumn("head_coach", head_coach)
-        .withColumn(
-            "head_coach2",
-            F.when(F.col("head_coach") == 1, F.lit(6.0) - F.col("rating")).otherwise(F.lit(0.0)),
-        )
-        .withColumn("notes", scrub_notes(F.col("practice_conflict")))
-        .withColumn(
-            "parent_name",
-            F.concat_ws(
-                " ",
-                F.coalesce(F.col("account_first_name"), F.lit("")),
-                F.coalesce(F.col("account_last_name"), F.lit("")),
+    parent = F.concat_ws(
+        " ",
+        F.coalesce(F.col("account_first_name"), F.lit("")),
+        F.coalesce(F.col("account_last_name"), F.lit("")),
+    )
+    return rated.withColumns(
+        {
+            "head_coach": head_coach,
+            "head_coach2": F.when(head_coach == 1, F.lit(6.0) - F.col("rating")).otherwise(
+                F.lit(0.0)
             ),
-        )
-        .withColumnRenamed("player_first_name", "first_name")
-        .withColumnRenamed("player_last_name", "last_name")
-        .withColumn("coach_email", F.col("volunteer_head_coach"))
+            "notes": scrub_notes(F.col("practice_conflict")),
+            "parent_name": parent,
+            "first_name": F.col("player_first_name"),
+            "last_name": F.col("player_last_name"),
+            "coach_email": vol,
+        }
     )
 
 
