@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.config import APP_CONFIG, COED_LEAGUES, LEAGUES, SCRIPT_CONFIG, DraftConfig
+from pitchside.config import APP_CONFIG, LEAGUES, SCRIPT_CONFIG, DraftConfig
 from pitchside.operators.teams import preset_targets
 from pitchside.plans import evaluations as E
 from pitchside.plans import registrations as R
@@ -282,8 +282,63 @@ def rating_estimate_for_unrated(spark: SparkSession, folder: str) -> DataFrame:
     return estimate_unrated(ranked, inputs)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "Sequence", "annotations", "APP_CONFIG", "SCRIPT_CONFIG",
-    "COED_LEAGUES", "LEAGUES", "DraftConfig", "E", "R", "P", "PREPARED_COLUMNS",
-    "build_draft", "load_folder", "preset_targets",
-)]
+__all__ = [
+    "registration_latest",
+    "parsed_birth_dates",
+    "player_keys",
+    "scrubbed_notes",
+    "player_ages",
+    "apply_birth_year_overrides",
+    "player_league",
+    "override_effects",
+    "rejected_registrations",
+    "volunteer_flag_review",
+    "registration_changes",
+    "duplicate_registrations",
+    "rows_matching_value",
+    "split_table_by_key",
+    "distinct_values_first_seen",
+    "approx_distinct_accounts",
+    "evaluation_ingest",
+    "rated_registrations",
+    "unmatched_evaluations",
+    "evaluation_match_rates",
+    "duplicate_player_keys",
+    "prepare_players",
+    "coach_flags",
+    "league_counts",
+    "unrated_players",
+    "global_draft_position",
+    "league_team_goals",
+    "team_numbers",
+    "draft_teams",
+    "draft_teams_script",
+    "league_roster_filter",
+    "target_preset_comparison",
+    "registration_summary_by_club",
+    "league_dimension",
+    "roster_view",
+    "roster_export",
+    "split_roster_by_team",
+    "team_practice_conflicts",
+    "roster_by_coach_flag",
+    "roster_with_coach",
+    "team_coach_names",
+    "volunteer_coaches",
+    "team_means",
+    "team_measures_long",
+    "team_summary",
+    "team_summary_all",
+    "team_gender_means",
+    "team_size_counts",
+    "coach_grid",
+    "league_coach_count",
+    "coach_coverage",
+    "volunteers_per_team",
+    "volunteer_coverage_gaps",
+    "team_balance_report",
+    "team_contact_lists",
+    "approx_age_quantiles",
+    "near_name_links",
+    "rating_estimate_for_unrated",
+]

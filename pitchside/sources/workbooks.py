@@ -17,7 +17,6 @@ import zipfile
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.functions.text import clean_names

@@ -3,8 +3,6 @@ edited sign-ups.  All rows are made up for the tests."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from pitchside.sources.tables import BIRTH_YEAR_OVERRIDES, REGISTRATIONS
 from pitchside.streaming import ingest, registration_state
 from tests.builders import registration
