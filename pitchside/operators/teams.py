@@ -40,13 +40,16 @@ def league_goals(counts: DataFrame, targets: DataFrame) -> DataFrame:
     ).withColumn("teams", teams_for_goal(F.col("goal")).cast("int"))
 
 
-def team_slots(goals: DataFrame, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+def team_slots(
+    goals: DataFrame, single_task_limit: int = SINGLE_TASK_LIMIT, most_teams: int | None = None
+) -> DataFrame:
     """Every slot 1..teams of every league with its slot key and team number.
 
     A league's slots are numbered within the league; the largest league's team
     count (read from the small goal table) decides whether one task may do it.
     """
-    most_teams = goals.agg(F.max("teams")).first()[0] or 0
+    if most_teams is None:
+        most_teams = goals.agg(F.max("teams")).first()[0] or 0
     chunks = goals.select(
         *LEAGUE_KEY,
         "teams",
@@ -74,7 +77,10 @@ def team_slots(goals: DataFrame, single_task_limit: int = SINGLE_TASK_LIMIT) ->
 
 
 def deal_teams(
-    ranked: DataFrame, goals: DataFrame, single_task_limit: int = SINGLE_TASK_LIMIT
+    ranked: DataFrame,
+    goals: DataFrame,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
+    most_teams: int | None = None,
 ) -> DataFrame:
     """Give every ranked row its goal and team number.
 
@@ -85,5 +91,7 @@ def deal_teams(
     with_goal = ranked.join(
         goals.select(*LEAGUE_KEY, "goal", "teams"), list(LEAGUE_KEY), "left"
     ).withColumn("slot", slot_of(F.col("rank"), F.col("teams")).cast("int"))
-    numbers = team_slots(goals, single_task_limit).select(*LEAGUE_KEY, "slot", "team")
+    numbers = team_slots(goals, single_task_limit, most_teams).select(
+        *LEAGUE_KEY, "slot", "team"
+    )
     return with_goal.join(numbers, [*LEAGUE_KEY, "slot"], "left")

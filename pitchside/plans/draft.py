@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.config import APP_CONFIG, DraftConfig
@@ -34,6 +34,7 @@ from pitchside.operators.teams import (
     team_slots,
 )
 from pitchside.operators.versions import current_registrations, distinct_evaluations
+from pitchside.session import materialize
 from pitchside.sources.tables import DraftInputs, require_columns
 
 # Registration columns the draft reads.
@@ -163,40 +164,61 @@ class Draft:
     goals: DataFrame
     teams: DataFrame
     cfg: DraftConfig = APP_CONFIG
+    most_teams: int = 0
+    scope_rows: int = 0
 
     def slots(self) -> DataFrame:
-        return team_slots(self.goals, self.cfg.single_task_limit)
+        return team_slots(self.goals, self.cfg.single_task_limit, self.most_teams)
 
     def largest_scope(self) -> int:
-        """Drafted rows of the largest club and season (from the goal table)."""
-        per_scope = self.goals.groupBy("club", "season_year").agg(F.sum("n").alias("n"))
-        return per_scope.agg(F.max("n")).first()[0] or 0
+        """Drafted rows of the largest club and season."""
+        return self.scope_rows
 
 
-def prepare_players(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG):
-    """Current, dated, rejects, placed and ranked rows (the draft's input)."""
+def _rated(inputs: DraftInputs, cfg: DraftConfig):
     validate_inputs(inputs)
     cur = current_for_draft(inputs.registrations, cfg)
     dated = with_birth_dates(cur, cfg)
     rejects = rejects_of(dated)
     placed = placed_players(dated, inputs.birth_year_overrides)
     evals = distinct_evaluations(inputs.evaluations, cfg.evaluation_sheet)
-    rated = _flags(attach_ratings(placed, evals))
-    kept = rated.select(*STORED_COLUMNS)
+    rated = _flags(attach_ratings(placed, evals)).select(*STORED_COLUMNS)
+    return cur, dated, rejects, placed, rated
+
+
+def prepare_players(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG):
+    """Current, dated, rejects, placed and ranked rows (the draft's input)."""
+    cur, dated, rejects, placed, rated = _rated(inputs, cfg)
     ranked = rank_within(
-        kept, LEAGUE_KEY, draft_order(), rank_col="rank", single_task_limit=cfg.single_task_limit
+        rated, LEAGUE_KEY, draft_order(), rank_col="rank", single_task_limit=cfg.single_task_limit
     )
     return cur, dated, rejects, placed, ranked
 
 
 def build_draft(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG) -> Draft:
-    """The whole draft.  The ranked rows are read back from the table the
-    ranking writes, so counts, team numbering and reports share one computation."""
-    cur, dated, rejects, placed, ranked = prepare_players(inputs, cfg)
-    counts = ranked.groupBy(*LEAGUE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    """The whole draft.
+
+    The rated rows are written once to the checkpoint folder; league counts,
+    goals, ranks, team numbers and reports all read that table.  One small
+    aggregate over the goal table gives the size bounds the numbering steps
+    need: rows of the largest league, teams of the largest league and rows of
+    the largest club and season.
+    """
+    cur, dated, rejects, placed, rated = _rated(inputs, cfg)
+    stored = materialize(rated, "draft-input")
+    counts = stored.groupBy(*LEAGUE_KEY).agg(F.count(F.lit(1)).alias("n"))
     goals = league_goals(counts, preset_targets(inputs.league_targets, cfg.preset))
-    teams = deal_teams(ranked, goals, cfg.single_task_limit)
-    return Draft(cur, dated, rejects, placed, ranked, goals, teams, cfg)
+    per_scope = Window.partitionBy("club", "season_year")
+    sizes = goals.select(
+        "n", "teams", F.sum("n").over(per_scope).alias("scope_n")
+    ).agg(F.max("n"), F.max("teams"), F.max("scope_n")).first()
+    largest_league, most_teams, largest_scope = (int(v or 0) for v in sizes)
+    ranked = rank_within(
+        stored, LEAGUE_KEY, draft_order(), rank_col="rank",
+        single_task_limit=cfg.single_task_limit, largest=largest_league,
+    )
+    teams = deal_teams(ranked, goals, cfg.single_task_limit, most_teams)
+    return Draft(cur, dated, rejects, placed, ranked, goals, teams, cfg, most_teams, largest_scope)
 
 
 # Columns of a prepared row that later steps read; the rest of the raw
