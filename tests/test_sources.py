@@ -118,3 +118,20 @@ def test_workbook_reader(spark, scratch):
     assert [(r.sheet_row, r.player_first_name, r.player_last_name, r.rating, r.comments)
             for r in named] == [(2, "Ann", "Lee", 4.5, None), (5, "Bo", None, None, None)]
     assert read_evaluation_workbooks(spark, f"{scratch}/books", "Other").count() == 0
+
+
+def test_signup_csv_split_files_keep_row_numbers(spark, scratch):
+    ts = "2021-08-02 06:00:00.000000"
+    os.makedirs(f"{scratch}/big")
+    with open(f"{scratch}/big/a.csv", "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n")
+        for i in range(1, 20001):
+            fh.write(f"{i},a.csv,{ts},C1,2022,{ts},{ts},{i},F{i},L{i},P,L,,,3/7/2012,F,,,,,Yes\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_signup_csv(spark, f"{scratch}/big", multi_line=False)
+        rows = df.select("registration_id", "src_order").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 20000
+    assert all(r.registration_id == r.src_order for r in rows)
