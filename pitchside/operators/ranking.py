@@ -2,8 +2,10 @@
 
 ``Window.partitionBy(g).orderBy(...)`` puts every row of a group in one task.
 A club holding a third of all sign-ups would then sort a third of the data in
-a single task.  ``rank_within`` numbers rows with a global range-partitioned
-sort instead, which splits a hot group across many tasks:
+a single task.  ``rank_within`` first measures the largest group (or takes a
+bound the caller already knows).  When it holds at most ``single_task_limit``
+rows, a plain window is exact and cheap.  Larger groups are numbered with a
+global range-partitioned sort, which splits a hot group across many tasks:
 
 1. ``orderBy(group, order)`` range-partitions and sorts the rows; a group's
    rows are contiguous and may span several partitions.
@@ -14,14 +16,10 @@ sort instead, which splits a hot group across many tasks:
 4. rank = rows of the group in earlier partitions + position in this partition
    - first position of the group here + 1.
 
-Before choosing, the input is written once to the checkpoint folder and the
-largest group is counted.  When it holds at most ``single_task_limit`` rows,
-a plain window is exact and cheap: one task sorts at most that many rows.
-Only larger groups take the distributed path above.
-
-On the distributed path the sorted, position-tagged rows are written once to
-the checkpoint folder before the small table is derived from them.  Positions depend on how rows
-fall into partitions, so they must come from one computation: two lazy
+To measure, the input is written once to the checkpoint folder and counted.
+On the distributed path the sorted, position-tagged rows are written once
+more before the small table is derived from them: positions depend on how
+rows fall into partitions, so they must come from one computation; two lazy
 evaluations of the same sort could be partitioned differently by adaptive
 execution and no longer agree.
 
@@ -34,11 +32,11 @@ because their relative order is not fixed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.config import SINGLE_TASK_LIMIT
 from pitchside.session import materialize
 
 _ROW = "__rk_row"
@@ -48,14 +46,6 @@ _COUNT = "__rk_n"
 _BEFORE = "__rk_before"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds)
-
-
-from pitchside.config import SINGLE_TASK_LIMIT
-
-
 def largest_group(df: DataFrame, partition_cols: Sequence[str]) -> int:
     """Row count of the largest group (one small aggregate job)."""
     counts = df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("n"))
