@@ -67,3 +67,21 @@ def test_column_utilities(spark):
     cleaned = clean_column_names(df)
     assert cleaned.columns == ["player_id", "address", "city", "paren_t"]
     assert drop_column_range(cleaned, "address", "city").columns == ["player_id", "paren_t"]
+
+
+def test_run_reports_writes_every_output(spark, data_dir, scratch):
+    from pitchside.plans.jobs import run_reports
+    from pitchside.sources.csv import read_roster_csv
+    from pitchside.sources.tables import load_folder
+
+    inputs = load_folder(spark, f"{data_dir}/sf0.001")
+    paths = run_reports(spark, inputs, f"{scratch}/out")
+    drafted = spark.read.parquet(paths["assignments"]).count()
+    assert drafted > 0
+    assert read_roster_csv(spark, paths["roster_csv"]).count() == drafted
+    from pitchside.sources.csv import CSV_OPTIONS
+
+    assert spark.read.options(**CSV_OPTIONS).csv(paths["teams"]).count() == drafted
+    teams = spark.read.parquet(paths["coaches"]).count()
+    assert spark.read.parquet(paths["team_balance"]).count() == 2 * teams
+    assert spark.read.parquet(paths["rejects"]).count() > 0
