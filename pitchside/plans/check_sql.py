@@ -555,6 +555,13 @@ SELECT club, season_year, team, """ + ", ".join(
 ) + """
 FROM cells GROUP BY club, season_year, team"""
 
+SIBLING_TEAM_SPLITS_SQL = APP + f"""SELECT club, season_year, league, family,
+  list_sort(list(DISTINCT registration_id)) AS registration_ids,
+  list_sort(list(DISTINCT team)) AS teams
+FROM (SELECT *, lower({_trim('account_email')}) AS family FROM teams)
+WHERE family IS NOT NULL AND family <> '' GROUP BY ALL
+HAVING count(DISTINCT registration_id) >= 2 AND count(DISTINCT team) >= 2"""
+
 BY_QUERY = {
     "registration_latest": REGISTRATION_LATEST_SQL,
     "parsed_birth_dates": PARSED_BIRTH_DATES_SQL,
@@ -610,4 +617,5 @@ BY_QUERY = {
     "team_summary": TEAM_SUMMARY_SQL,
     "team_summary_all": TEAM_SUMMARY_ALL_SQL,
     "coach_grid": COACH_GRID_SQL,
+    "sibling_team_splits": SIBLING_TEAM_SPLITS_SQL,
 }

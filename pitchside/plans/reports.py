@@ -539,3 +539,23 @@ def approx_age_quantiles(prepared: DataFrame, accuracy: int = 10000) -> DataFram
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("age", [0.5, 0.9], accuracy).alias("q"),
     ).select(*LEAGUE_KEY, "n", F.col("q")[0].alias("median_age"), F.col("q")[1].alias("p90_age"))
+
+
+def sibling_team_splits(d: Draft) -> DataFrame:
+    """Families (one account email) with several children in one league who
+    were dealt to different teams, for families asking to keep them together.
+
+    One row per (club, season, league, family) with the children's
+    registration ids and their teams, both ascending.
+    """
+    family = F.lower(trim_ws(F.col("account_email")))
+    kids = d.teams.where(family.isNotNull() & (family != "")).select(
+        *LEAGUE_KEY, family.alias("family"), "registration_id", "team"
+    ).distinct()
+    per_family = kids.groupBy(*LEAGUE_KEY, "family").agg(
+        F.array_sort(F.collect_set("registration_id")).alias("registration_ids"),
+        F.array_sort(F.collect_set("team")).alias("teams"),
+    )
+    return per_family.where(
+        (F.size("registration_ids") >= 2) & (F.size("teams") >= 2)
+    )

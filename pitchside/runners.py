@@ -282,6 +282,10 @@ def rating_estimate_for_unrated(spark: SparkSession, folder: str) -> DataFrame:
     return estimate_unrated(ranked, inputs)
 
 
+def sibling_team_splits(spark: SparkSession, folder: str) -> DataFrame:
+    return P.sibling_team_splits(_draft(spark, folder))
+
+
 __all__ = [
     "registration_latest",
     "parsed_birth_dates",
@@ -341,4 +345,5 @@ __all__ = [
     "approx_age_quantiles",
     "near_name_links",
     "rating_estimate_for_unrated",
+    "sibling_team_splits",
 ]
