@@ -28,115 +28,142 @@ def registration_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_birth_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sign-up's birth-date text, its month/day/year date and
+    whether the draft can use it."""
     return R.parsed_birth_dates(load_folder(spark, folder))
 
 
 def player_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The name key of each current sign-up."""
     return R.player_keys(load_folder(spark, folder))
 
 
 def scrubbed_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """Practice-conflict notes with the stock 'no conflict' phrases removed."""
     return R.scrubbed_notes(load_folder(spark, folder))
 
 
 def player_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """Age in years (one decimal, half to even) at the season's reference date."""
     return R.player_ages(load_folder(spark, folder))
 
 
 def apply_birth_year_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    """Birth year from the date and from the latest registrar correction."""
     return R.apply_birth_year_overrides(load_folder(spark, folder))
 
 
 def player_league(spark: SparkSession, folder: str) -> DataFrame:
+    """Bracket and league of each placeable sign-up."""
     return R.player_league(load_folder(spark, folder))
 
 
 def override_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ups a correction applies to, with the league by date and by correction."""
     return R.override_effects(load_folder(spark, folder))
 
 
 def rejected_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sign-ups the draft cannot place, with the reason."""
     return R.rejected_registrations(load_folder(spark, folder))
 
 
 def volunteer_flag_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Volunteer flags set by a value that holds no email address."""
     return R.volunteer_flag_review(load_folder(spark, folder))
 
 
 def registration_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Edited sign-ups: number of versions and the fields that changed."""
     return R.registration_changes(load_folder(spark, folder))
 
 
 def duplicate_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Players signed up under several ids (same name key and birth date)."""
     return R.duplicate_registrations(load_folder(spark, folder))
 
 
 def rows_matching_value(
     spark: SparkSession, folder: str, column: str = "gender", value: str = "m"
 ) -> DataFrame:
+    """Rows whose column equals a value as text, ignoring case."""
     return R.rows_matching_value(load_folder(spark, folder), column, value)
 
 
 def split_table_by_key(spark: SparkSession, folder: str, column: str = "city") -> DataFrame:
+    """Case-insensitive groups of a column's values, named by first spelling, with row counts."""
     return R.split_table_counts(load_folder(spark, folder), column)
 
 
 def distinct_values_first_seen(
     spark: SparkSession, folder: str, column: str = "city"
 ) -> DataFrame:
+    """Distinct values of a column ignoring case, numbered by first appearance."""
     return R.distinct_values_first_seen(load_folder(spark, folder), column)
 
 
 def approx_distinct_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ups and approximate distinct families per club and season."""
     return R.approx_distinct_accounts(load_folder(spark, folder))
 
 
 # --- evaluations ------------------------------------------------------------
 
 def evaluation_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct evaluation rows with name key and rating range flag."""
     return E.evaluation_ingest(load_folder(spark, folder))
 
 
 def rated_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current sign-up paired with each matching first-sheet evaluation."""
     return E.rated_registrations(load_folder(spark, folder))
 
 
 def unmatched_evaluations(spark: SparkSession, folder: str) -> DataFrame:
+    """First-sheet evaluations that match no current sign-up."""
     return E.unmatched_evaluations(load_folder(spark, folder))
 
 
 def evaluation_match_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook sheet: rows, repeats, matches, empty and out-of-range ratings."""
     return E.evaluation_match_rates(load_folder(spark, folder))
 
 
 def duplicate_player_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Name keys shared by several sign-ups or evaluations, with the rows they produce."""
     return E.duplicate_player_keys(load_folder(spark, folder))
 
 
 # --- the draft --------------------------------------------------------------
 
 def prepare_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The draft's input: rated, placed and ranked rows per club, season and league."""
     ranked = _prepare(load_folder(spark, folder), APP_CONFIG)[-1]
     return ranked.select(*PREPARED_COLUMNS)
 
 
 def coach_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Volunteer flag and draft priority of every prepared row."""
     return P.coach_flags(_draft(spark, folder))
 
 
 def league_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Draft rows and distinct players per league."""
     return P.league_counts(_draft(spark, folder))
 
 
 def unrated_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrated draft rows per league and their share."""
     return P.unrated_players(_draft(spark, folder))
 
 
 def global_draft_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Position of every draft row across its club and season, leagues in text order."""
     return P.global_draft_position(_draft(spark, folder))
 
 
 def league_team_goals(spark: SparkSession, folder: str, preset: str = "app") -> DataFrame:
+    """All 16 leagues per club and season: rows, target, goal and teams formed."""
     inputs = load_folder(spark, folder)
     cfg = APP_CONFIG
     d = build_draft(inputs, cfg)
@@ -144,14 +171,17 @@ def league_team_goals(spark: SparkSession, folder: str, preset: str = "app") ->
 
 
 def team_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Slot key and team number of every slot of every league."""
     return P.team_numbers(_draft(spark, folder))
 
 
 def draft_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """The app's draft: goal and team number of every draft row."""
     return P.draft_teams(_draft(spark, folder))
 
 
 def draft_teams_script(spark: SparkSession, folder: str) -> DataFrame:
+    """The script's draft: source ids required, Master sheet, year-first dates, script sizes."""
     return P.draft_teams(_draft(spark, folder, SCRIPT_CONFIG))
 
 
@@ -161,120 +191,149 @@ def league_roster_filter(
     include: Sequence[str] = LEAGUES,
     exclude: Sequence[str] = (),
 ) -> DataFrame:
+    """Draft rows of the chosen leagues, minus excluded ones."""
     return P.league_roster_filter(_draft(spark, folder), include, exclude)
 
 
 def target_preset_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals per league under the app's and the script's team sizes."""
     inputs = load_folder(spark, folder)
     return P.target_preset_comparison(build_draft(inputs), inputs.league_targets)
 
 
 def registration_summary_by_club(spark: SparkSession, folder: str) -> DataFrame:
+    """Per club and season: sign-ups, rejects, draft rows, unrated rows,
+    volunteers, leagues and teams."""
     return P.registration_summary_by_club(_draft(spark, folder))
 
 
 def league_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The leagues of the targets table with prefix, bracket, order, age limit and target."""
     return P.league_dimension(load_folder(spark, folder).league_targets)
 
 
 # --- rosters and reports ----------------------------------------------------
 
 def roster_view(spark: SparkSession, folder: str, leagues: Sequence[str] = LEAGUES) -> DataFrame:
+    """On-screen roster of the chosen leagues, strongest and oldest first per team."""
     return P.roster_view(_draft(spark, folder), leagues)
 
 
 def roster_export(spark: SparkSession, folder: str, leagues: Sequence[str] = LEAGUES) -> DataFrame:
+    """Downloadable roster with parent contacts and notes, in roster order."""
     return P.roster_export(_draft(spark, folder), leagues)
 
 
 def split_roster_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team: roster rows and first roster position (the per-team folders' contents)."""
     return P.split_roster_counts(P.roster_export(_draft(spark, folder)))
 
 
 def team_practice_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team: players whose notes still state a practice conflict."""
     return P.team_practice_conflicts(P.roster_export(_draft(spark, folder)))
 
 
 def roster_by_coach_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """The script's roster: non-volunteers' children first, then by last name."""
     return P.roster_by_coach_flag(_draft(spark, folder, SCRIPT_CONFIG))
 
 
 def roster_with_coach(spark: SparkSession, folder: str) -> DataFrame:
+    """The script's roster with each team's coach names."""
     return P.roster_with_coach(_draft(spark, folder, SCRIPT_CONFIG))
 
 
 def team_coach_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's volunteer coach names, or '---'."""
     return P.team_coach_names(_draft(spark, folder))
 
 
 def volunteer_coaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Volunteering parents with their child's team."""
     return P.volunteer_coaches(_draft(spark, folder))
 
 
 def team_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating and age per team, one decimal, half to even."""
     return P.team_means(_draft(spark, folder))
 
 
 def team_measures_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Team means in long form, one row per team and measure."""
     return P.team_measures_long(_draft(spark, folder))
 
 
 def team_summary(spark: SparkSession, folder: str, leagues: Sequence[str] = LEAGUES) -> DataFrame:
+    """Balance table per league and measure: team means in team order, goal and volunteer labels."""
     return P.team_summary(_draft(spark, folder), leagues)
 
 
 def team_summary_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The script's balance table over all leagues with the volunteer count."""
     return P.team_summary_all(_draft(spark, folder, SCRIPT_CONFIG))
 
 
 def team_gender_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded means per team and registered gender outside the coed leagues."""
     return P.team_gender_means(_draft(spark, folder, SCRIPT_CONFIG))
 
 
 def team_size_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Players per bracket, relabelled gender and team."""
     return P.team_size_counts(_draft(spark, folder))
 
 
 def coach_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Team number by league grid of volunteer surnames."""
     return P.coach_grid(_draft(spark, folder, SCRIPT_CONFIG))
 
 
 def league_coach_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Volunteer flags per league in the script's draft."""
     return P.league_coach_count(_draft(spark, folder, SCRIPT_CONFIG))
 
 
 def coach_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Volunteers against planned teams per league, with labels."""
     return P.coach_coverage(_draft(spark, folder))
 
 
 def volunteers_per_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Players and volunteers' children per team."""
     return P.volunteers_per_team(_draft(spark, folder))
 
 
 def volunteer_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Leagues with fewer volunteers than teams, and the shortfall."""
     return P.volunteer_coverage_gaps(_draft(spark, folder))
 
 
 def team_balance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per league: team count and the range of sizes, mean ratings and mean ages."""
     return P.team_balance_report(_draft(spark, folder))
 
 
 def team_contact_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team: players and distinct normalised parent emails."""
     return P.team_contact_lists(_draft(spark, folder))
 
 
 def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile age per league."""
     ranked = _prepare(load_folder(spark, folder), APP_CONFIG)[-1]
     return P.approx_age_quantiles(ranked)
 
 
 def near_name_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched evaluations linked to sign-ups whose names differ by one small misspelling."""
     from pitchside.plans.linking import near_name_links as links
 
     return links(load_folder(spark, folder))
 
 
 def rating_estimate_for_unrated(spark: SparkSession, folder: str) -> DataFrame:
+    """An estimated rating, with its basis, for every unrated draft row."""
     from pitchside.plans.estimates import estimate_unrated
 
     inputs = load_folder(spark, folder)
@@ -283,6 +342,7 @@ def rating_estimate_for_unrated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sibling_team_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Families whose children in one league were dealt to different teams."""
     return P.sibling_team_splits(_draft(spark, folder))
 
 
