@@ -116,11 +116,19 @@ def load_inputs(
     evaluations: str,
     league_targets: str,
     birth_year_overrides: str,
+    lazy_sources: tuple[str, str] = ("parquet", "parquet"),
 ) -> DraftInputs:
-    """Read the four draft inputs from Parquet locations."""
+    """Read the four draft inputs from Parquet locations.
+
+    ``lazy_sources`` names the formats of registrations and evaluations; a
+    location in another format is left for the caller to read (None here).
+    """
+    regs_format, evals_format = lazy_sources
     return DraftInputs(
-        read_table(spark, registrations, REGISTRATIONS, "registrations"),
-        read_table(spark, evaluations, EVALUATIONS, "evaluations"),
+        read_table(spark, registrations, REGISTRATIONS, "registrations")
+        if regs_format == "parquet" else None,
+        read_table(spark, evaluations, EVALUATIONS, "evaluations")
+        if evals_format == "parquet" else None,
         read_table(spark, league_targets, LEAGUE_TARGETS, "league_targets"),
         read_table(spark, birth_year_overrides, BIRTH_YEAR_OVERRIDES, "birth_year_overrides"),
     )

@@ -122,10 +122,20 @@ def _as_double(value) -> float | None:
         return None
 
 
-def decode_workbook(content: bytes, workbook: str, sheet: str | None) -> list[tuple]:
-    """Rows of one workbook's chosen sheet: the first one, or the one named ``sheet``."""
+def decode_workbook(
+    content: bytes, workbook: str, sheet: str | None, all_sheets: bool = False
+) -> list[tuple]:
+    """Rows of one workbook's chosen sheet: the first one, or the one named
+    ``sheet``; with ``all_sheets`` every sheet, each row ending with the
+    sheet's 1-based position."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         sheets = sheet_names(book)
+        if all_sheets:
+            out = []
+            for index, (name, part) in enumerate(sheets, start=1):
+                rows = _sheet_rows(read_sheet(book, part), workbook, name)
+                out.extend(r + (index,) for r in rows)
+            return out
         if not sheets:
             return []
         if sheet is None:
@@ -136,6 +146,10 @@ def decode_workbook(content: bytes, workbook: str, sheet: str | None) -> list[tu
                 return []
             chosen = named[0]
         cells = read_sheet(book, chosen[1])
+    return _sheet_rows(cells, workbook, chosen[0])
+
+
+def _sheet_rows(cells: dict, workbook: str, sheet_name: str) -> list[tuple]:
     header = cells.get(1, {})
     positions = sorted(header)
     names = clean_names([str(header[p]) if header[p] is not None else "" for p in positions])
@@ -149,7 +163,7 @@ def decode_workbook(content: bytes, workbook: str, sheet: str | None) -> list[tu
         out.append(
             (
                 workbook,
-                chosen[0],
+                sheet_name,
                 r,
                 _clean_text(values["player_first_name"]),
                 _clean_text(values["player_last_name"]),
@@ -161,6 +175,22 @@ def decode_workbook(content: bytes, workbook: str, sheet: str | None) -> list[tu
     return out
 
 
+def _relative(path: str, base: str) -> str:
+    marker = base.split("://", 1)[-1].lstrip("/")
+    idx = path.find(marker)
+    return path[idx + len(marker):].lstrip("/") if idx >= 0 else path
+
+
+def _workbook_files(spark: SparkSession, root: str) -> DataFrame:
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "content")
+    )
+
+
 def read_evaluation_workbooks(
     spark: SparkSession, root: str, sheet: str | None = None
 ) -> DataFrame:
@@ -171,25 +201,51 @@ def read_evaluation_workbooks(
     empty text is null; ratings are doubles.
     """
     ship_python_code()
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "content")
-    )
+    files = _workbook_files(spark, root)
     base = root.rstrip("/")
 
     def decode(batches):
         for pdf in batches:
             rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                rel = path
-                marker = base.split("://", 1)[-1].lstrip("/")
-                idx = path.find(marker)
-                if idx >= 0:
-                    rel = path[idx + len(marker):].lstrip("/")
-                rows.extend(decode_workbook(bytes(content), rel, sheet))
+                rows.extend(decode_workbook(bytes(content), _relative(path, base), sheet))
             yield pd.DataFrame(rows, columns=WORKBOOK_ROWS.fieldNames(), dtype=object)
 
     return files.mapInPandas(decode, WORKBOOK_ROWS)
+
+
+ALL_SHEET_ROWS = T.StructType(WORKBOOK_ROWS.fields + [T.StructField("sheet_index", T.IntegerType())])
+
+# Evaluation workbooks are exported as CLUB/evaluations_SEASON_N_TOKEN.xlsx.
+_CLUB = r"^([^/]+)/"
+_SEASON = r"evaluations_([0-9]{4})_"
+
+
+def evaluations_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Every sheet of every workbook under ``root`` as an evaluations table
+    (the declared evaluations schema), with club and season taken from the
+    workbook's path and the sheet's position as sheet_index."""
+    from pyspark.sql import functions as F
+
+    from pitchside.sources.tables import EVALUATIONS
+
+    ship_python_code()
+    files = _workbook_files(spark, root)
+    base = root.rstrip("/")
+
+    def decode(batches):
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                rows.extend(
+                    decode_workbook(bytes(content), _relative(path, base), None, all_sheets=True)
+                )
+            yield pd.DataFrame(rows, columns=ALL_SHEET_ROWS.fieldNames(), dtype=object)
+
+    rows = files.mapInPandas(decode, ALL_SHEET_ROWS).withColumns(
+        {
+            "club": F.regexp_extract("workbook", _CLUB, 1),
+            "season_year": F.regexp_extract("workbook", _SEASON, 1).cast("int"),
+        }
+    )
+    return rows.select(*EVALUATIONS.fieldNames())

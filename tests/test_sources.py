@@ -135,3 +135,23 @@ def test_signup_csv_split_files_keep_row_numbers(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 20000
     assert all(r.registration_id == r.src_order for r in rows)
+
+
+def test_evaluations_from_workbooks(spark, scratch):
+    from pitchside.sources.workbooks import evaluations_from_workbooks
+
+    shared = ["Player First Name", "Player Last Name", "Rating", "Evaluator", "Comments"]
+    header = '<row r="1">' + "".join(
+        f'<c r="{c}1" t="s"><v>{i}</v></c>' for i, c in enumerate("ABCDE")) + "</row>"
+    late = header + '<row r="2"><c r="A2" t="inlineStr"><is><t>Cy</t></is></c><c r="C2"><v>2</v></c></row>'
+    master = header + '<row r="3"><c r="A3" t="inlineStr"><is><t>Di</t></is></c><c r="C3"><v>4</v></c></row>'
+    os.makedirs(f"{scratch}/books/RC01-002")
+    with open(f"{scratch}/books/RC01-002/evaluations_2022_1_ab.xlsx", "wb") as fh:
+        fh.write(_xlsx([("Late adds", late), ("Master", master)], shared))
+    rows = sorted(evaluations_from_workbooks(spark, f"{scratch}/books").collect(),
+                  key=lambda r: r.sheet_index)
+    assert [(r.club, r.season_year, r.sheet, r.sheet_index, r.sheet_row, r.player_first_name,
+             r.rating) for r in rows] == [
+        ("RC01-002", 2022, "Late adds", 1, 2, "Cy", 2.0),
+        ("RC01-002", 2022, "Master", 2, 3, "Di", 4.0),
+    ]
