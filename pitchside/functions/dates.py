@@ -41,7 +41,7 @@ def parse_birth_date(text: Column, rule: str = MDY) -> Column:
 
 
 def season_as_of(season_year: Column, as_of: _dt.date | None = None) -> Column:
-    """Reference date for ages: the given date, or August 8 of season_year - 1."""
+    """As-of date for ages: the given date, or August 8 of season_year - 1."""
     if as_of is not None:
         return F.lit(as_of).cast("date")
     return F.make_date(season_year - 1, F.lit(8), F.lit(8))

@@ -44,7 +44,7 @@ def scrubbed_notes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_ages(spark: SparkSession, folder: str) -> DataFrame:
-    """Age in years (one decimal, half to even) at the season's reference date."""
+    """Age in years (one decimal, half to even) at the season's as-of date."""
     return R.player_ages(load_folder(spark, folder))
 
 
