@@ -85,3 +85,25 @@ def test_run_reports_writes_every_output(spark, data_dir, scratch):
     teams = spark.read.parquet(paths["coaches"]).count()
     assert spark.read.parquet(paths["team_balance"]).count() == 2 * teams
     assert spark.read.parquet(paths["rejects"]).count() > 0
+
+
+def test_redraft_changed_scopes_converges_to_full_draft(spark, data_dir, scratch):
+    from pitchside.plans.jobs import redraft_changed_scopes, scope_fingerprints
+    from pitchside.plans.reports import draft_teams
+    from pitchside.sources.tables import DraftInputs, load_folder
+
+    full = load_folder(spark, f"{data_dir}/odd")
+    early = DraftInputs(
+        full.registrations.where(F.col("exported_at") < F.lit("2020-06-01").cast("timestamp_ntz")),
+        full.evaluations, full.league_targets, full.birth_year_overrides,
+    )
+    out, state = f"{scratch}/assignments", f"{scratch}/runs"
+    redraft_changed_scopes(spark, early, out, state)
+    result = redraft_changed_scopes(spark, full, out, state)
+    want = draft_teams(build_draft(full))
+    assert _ordered(result.collect()) == _ordered(want.collect())
+    again = redraft_changed_scopes(spark, full, out, state)
+    assert _ordered(again.collect()) == _ordered(want.collect())
+    runs = spark.read.parquet(state)
+    assert runs.select("run").distinct().count() == 3
+    assert runs.where(F.col("run") == 3).count() == scope_fingerprints(full).count()
