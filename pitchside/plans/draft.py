@@ -1,6 +1,7 @@
 """The draft: from raw sign-ups and evaluations to a numbered team per row.
 
-Steps, all in one lazily built Spark plan:
+Steps, built lazily as DataFrames; the rated rows (step 5) are written once
+to the checkpoint folder, and everything after reads that table:
 
 1. current registrations (latest version per registration_id);
 2. birth dates parsed under the configured rule; unusable ones are set aside
@@ -53,6 +54,27 @@ OVERRIDE_COLUMNS = (
     "birth_year", "set_at",
 )
 
+# Columns of a prepared row that later steps read; the rest of the raw
+# registration stays behind when the ranking stores its input.
+STORED_COLUMNS = (
+    "club", "season_year", "league", "registration_id", "player_key", "first_name",
+    "last_name", "parent_name", "birth_year", "age", "age_tenths", "rating", "head_coach",
+    "head_coach2", "coach_email", "notes", "gender", "account_first_name", "account_last_name",
+    "account_email", "account_phone", "registered_at", "workbook", "sheet", "sheet_row",
+)
+
+PREPARED_COLUMNS = (
+    "club", "season_year", "league", "rank", "registration_id", "player_key",
+    "first_name", "last_name", "parent_name", "birth_year", "age", "rating",
+    "head_coach", "head_coach2", "coach_email", "notes",
+)
+
+DRAFT_TEAMS_COLUMNS = (
+    "club", "season_year", "league", "rank", "registration_id", "player_key",
+    "first_name", "last_name", "rating", "age", "head_coach", "goal", "team",
+)
+
+
 def draft_order():
     """Draft order inside a league: volunteers' children first (weakest rated
     first, so the weakest volunteer's child leads), then everyone else
@@ -219,24 +241,3 @@ def build_draft(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG) -> Draft:
     )
     teams = deal_teams(ranked, goals, cfg.single_task_limit, most_teams)
     return Draft(cur, dated, rejects, placed, ranked, goals, teams, cfg, most_teams, largest_scope)
-
-
-# Columns of a prepared row that later steps read; the rest of the raw
-# registration stays behind when the ranking stores its input.
-STORED_COLUMNS = (
-    "club", "season_year", "league", "registration_id", "player_key", "first_name",
-    "last_name", "parent_name", "birth_year", "age", "age_tenths", "rating", "head_coach",
-    "head_coach2", "coach_email", "notes", "gender", "account_first_name", "account_last_name",
-    "account_email", "account_phone", "registered_at", "workbook", "sheet", "sheet_row",
-)
-
-PREPARED_COLUMNS = (
-    "club", "season_year", "league", "rank", "registration_id", "player_key",
-    "first_name", "last_name", "parent_name", "birth_year", "age", "rating",
-    "head_coach", "head_coach2", "coach_email", "notes",
-)
-
-DRAFT_TEAMS_COLUMNS = (
-    "club", "season_year", "league", "rank", "registration_id", "player_key",
-    "first_name", "last_name", "rating", "age", "head_coach", "goal", "team",
-)
