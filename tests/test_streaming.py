@@ -26,7 +26,24 @@ def test_ingest_loads_each_row_once_across_restarts(spark, scratch):
     assert sorted(r.registration_id for r in got.collect()) == [1001, 1002]
 
 
-def test_live_counts_retract_moved_registrations(spark, scratch):
+import pytest
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@pytest.mark.parametrize("provider", [None, ROCKSDB])
+def test_live_counts_retract_moved_registrations(spark, scratch, provider):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if provider:
+        spark.conf.set(key, provider)
+    try:
+        _check_retractions(spark, scratch)
+    finally:
+        if provider:
+            spark.conf.unset(key)
+
+
+def _check_retractions(spark, scratch):
     first = registration(1, "Ann", "Lee", "F", "3/7/2012")
     edited = registration(
         1, "Ann", "Lee", "M", "3/7/2012", src_order=5,
