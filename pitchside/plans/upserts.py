@@ -8,6 +8,9 @@ the merged buckets in the checkpoint folder and then replaces exactly those
 buckets with dynamic partition overwrite.  Running the same or overlapping
 input again selects the same rows, so the table does not change; a run that
 stops before the final write leaves the table as it was.
+
+Choose ``buckets`` so that one bucket is a comfortable rewrite unit (a few
+GB): a run rewrites every bucket that one of its keys falls in.
 """
 
 from __future__ import annotations
