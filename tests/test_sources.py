@@ -155,3 +155,16 @@ def test_evaluations_from_workbooks(spark, scratch):
         ("RC01-002", 2022, "Late adds", 1, 2, "Cy", 2.0),
         ("RC01-002", 2022, "Master", 2, 3, "Di", 4.0),
     ]
+
+
+def test_split_by_key_on_sign_ups(spark, data_dir, scratch):
+    from pitchside.sources.csv import CSV_OPTIONS
+    from pitchside.sources.tables import load_folder
+
+    regs = load_folder(spark, f"{data_dir}/odd").registrations
+    counts = {r.key_value: r.n_rows for r in write_split_by_key(regs, "city", f"{scratch}/cities").collect()}
+    back = spark.read.options(**CSV_OPTIONS).csv(f"{scratch}/cities")
+    written = {r.key_value: r["count"] for r in back.groupBy("key_value").count().collect()}
+    assert written == counts
+    assert sum(counts.values()) == regs.where(F.col("city").isNotNull() & (F.col("city") != "")).count()
+    assert len({k.lower() for k in counts}) == len(counts)
