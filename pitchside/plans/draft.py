@@ -184,7 +184,7 @@ class Draft:
     placed: DataFrame
     prepared: DataFrame
     goals: DataFrame
-    teams: DataFrame
+    teams: DataFrame | None
     cfg: DraftConfig = APP_CONFIG
     most_teams: int = 0
     scope_rows: int = 0
@@ -217,6 +217,19 @@ def prepare_players(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG):
     return cur, dated, rejects, placed, ranked
 
 
+def count_draft(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG) -> Draft:
+    """The draft's rows and league goals without ranking or dealing.
+
+    For reports that only count prepared rows per league, club or season:
+    one lazy pass, nothing stored.  ``prepared`` holds the rows without
+    ``rank``, and ``teams`` is not built.
+    """
+    cur, dated, rejects, placed, rated = _rated(inputs, cfg)
+    counts = rated.groupBy(*LEAGUE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    goals = league_goals(counts, preset_targets(inputs.league_targets, cfg.preset))
+    return Draft(cur, dated, rejects, placed, rated, goals, None, cfg)
+
+
 def build_draft(inputs: DraftInputs, cfg: DraftConfig = APP_CONFIG) -> Draft:
     """The whole draft.
 

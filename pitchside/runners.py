@@ -13,7 +13,8 @@ from pitchside.operators.teams import preset_targets
 from pitchside.plans import evaluations as E
 from pitchside.plans import registrations as R
 from pitchside.plans import reports as P
-from pitchside.plans.draft import PREPARED_COLUMNS, build_draft, prepare_players as _prepare
+from pitchside.plans.draft import PREPARED_COLUMNS, build_draft, count_draft
+from pitchside.plans.draft import prepare_players as _prepare
 from pitchside.sources.tables import load_folder
 
 
@@ -21,6 +22,10 @@ def _draft(spark: SparkSession, folder: str, cfg: DraftConfig = APP_CONFIG):
     return build_draft(load_folder(spark, folder), cfg)
 
 
+def _counted(spark: SparkSession, folder: str, cfg: DraftConfig = APP_CONFIG):
+    return count_draft(load_folder(spark, folder), cfg)
+
+
 # --- sign-ups ---------------------------------------------------------------
 
 def registration_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,12 +154,12 @@ def coach_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def league_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Draft rows and distinct players per league."""
-    return P.league_counts(_draft(spark, folder))
+    return P.league_counts(_counted(spark, folder))
 
 
 def unrated_players(spark: SparkSession, folder: str) -> DataFrame:
     """Unrated draft rows per league and their share."""
-    return P.unrated_players(_draft(spark, folder))
+    return P.unrated_players(_counted(spark, folder))
 
 
 def global_draft_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,8 +170,7 @@ def global_draft_position(spark: SparkSession, folder: str) -> DataFrame:
 def league_team_goals(spark: SparkSession, folder: str, preset: str = "app") -> DataFrame:
     """All 16 leagues per club and season: rows, target, goal and teams formed."""
     inputs = load_folder(spark, folder)
-    cfg = APP_CONFIG
-    d = build_draft(inputs, cfg)
+    d = count_draft(inputs, APP_CONFIG)
     return P.league_team_goals(d, preset_targets(inputs.league_targets, preset))
 
 
@@ -198,13 +202,13 @@ def league_roster_filter(
 def target_preset_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Goals per league under the app's and the script's team sizes."""
     inputs = load_folder(spark, folder)
-    return P.target_preset_comparison(build_draft(inputs), inputs.league_targets)
+    return P.target_preset_comparison(count_draft(inputs), inputs.league_targets)
 
 
 def registration_summary_by_club(spark: SparkSession, folder: str) -> DataFrame:
     """Per club and season: sign-ups, rejects, draft rows, unrated rows,
     volunteers, leagues and teams."""
-    return P.registration_summary_by_club(_draft(spark, folder))
+    return P.registration_summary_by_club(_counted(spark, folder))
 
 
 def league_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,8 +325,7 @@ def team_contact_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th-percentile age per league."""
-    ranked = _prepare(load_folder(spark, folder), APP_CONFIG)[-1]
-    return P.approx_age_quantiles(ranked)
+    return P.approx_age_quantiles(_counted(spark, folder).prepared)
 
 
 def near_name_links(spark: SparkSession, folder: str) -> DataFrame:
