@@ -5,6 +5,7 @@ input tables (``registrations``, ``evaluations``, ``league_targets`` and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,11 @@ from pitchside.plans.draft import prepare_players as _prepare
 from pitchside.sources.tables import load_folder
 
 
+def _at(cfg: DraftConfig, as_of) -> DraftConfig:
+    """The configuration with an explicit as-of date (None keeps the per-season default)."""
+    return cfg if as_of is None else replace(cfg, as_of=as_of)
+
+
 def _draft(spark: SparkSession, folder: str, cfg: DraftConfig = APP_CONFIG):
     return build_draft(load_folder(spark, folder), cfg)
 
@@ -32,10 +38,10 @@ def registration_latest(spark: SparkSession, folder: str) -> DataFrame:
     return R.registration_latest(load_folder(spark, folder))
 
 
-def parsed_birth_dates(spark: SparkSession, folder: str) -> DataFrame:
+def parsed_birth_dates(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Each current sign-up's birth-date text, its month/day/year date and
     whether the draft can use it."""
-    return R.parsed_birth_dates(load_folder(spark, folder))
+    return R.parsed_birth_dates(load_folder(spark, folder), _at(APP_CONFIG, as_of))
 
 
 def player_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +54,9 @@ def scrubbed_notes(spark: SparkSession, folder: str) -> DataFrame:
     return R.scrubbed_notes(load_folder(spark, folder))
 
 
-def player_ages(spark: SparkSession, folder: str) -> DataFrame:
+def player_ages(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Age in years (one decimal, half to even) at the season's as-of date."""
-    return R.player_ages(load_folder(spark, folder))
+    return R.player_ages(load_folder(spark, folder), _at(APP_CONFIG, as_of))
 
 
 def apply_birth_year_overrides(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +74,9 @@ def override_effects(spark: SparkSession, folder: str) -> DataFrame:
     return R.override_effects(load_folder(spark, folder))
 
 
-def rejected_registrations(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_registrations(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Current sign-ups the draft cannot place, with the reason."""
-    return R.rejected_registrations(load_folder(spark, folder))
+    return R.rejected_registrations(load_folder(spark, folder), _at(APP_CONFIG, as_of))
 
 
 def volunteer_flag_review(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,9 +147,9 @@ def duplicate_player_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the draft --------------------------------------------------------------
 
-def prepare_players(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_players(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """The draft's input: rated, placed and ranked rows per club, season and league."""
-    ranked = _prepare(load_folder(spark, folder), APP_CONFIG)[-1]
+    ranked = _prepare(load_folder(spark, folder), _at(APP_CONFIG, as_of))[-1]
     return ranked.select(*PREPARED_COLUMNS)
 
 
@@ -179,14 +185,17 @@ def team_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return P.team_numbers(_draft(spark, folder))
 
 
-def draft_teams(spark: SparkSession, folder: str) -> DataFrame:
-    """The app's draft: goal and team number of every draft row."""
-    return P.draft_teams(_draft(spark, folder))
+def draft_teams(
+    spark: SparkSession, folder: str, as_of=None, leagues: Sequence[str] = LEAGUES
+) -> DataFrame:
+    """The app's draft: goal and team number of every draft row (of the chosen leagues)."""
+    d = _draft(spark, folder, _at(APP_CONFIG, as_of))
+    return P.select_leagues(P.draft_teams(d), leagues)
 
 
-def draft_teams_script(spark: SparkSession, folder: str) -> DataFrame:
+def draft_teams_script(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """The script's draft: source ids required, Master sheet, year-first dates, script sizes."""
-    return P.draft_teams(_draft(spark, folder, SCRIPT_CONFIG))
+    return P.draft_teams(_draft(spark, folder, _at(SCRIPT_CONFIG, as_of)))
 
 
 def league_roster_filter(

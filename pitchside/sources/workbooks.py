@@ -198,8 +198,11 @@ def read_evaluation_workbooks(
     (``sheet=None``) or the sheet with that name; workbooks lacking it add nothing.
 
     ``workbook`` is the file path relative to ``root``.  Text is trimmed and
-    empty text is null; ratings are doubles.
+    empty text is null; ratings are doubles.  ``sheet="first"`` is the same as
+    ``None``.
     """
+    if sheet == "first":
+        sheet = None
     ship_python_code()
     files = _workbook_files(spark, root)
     base = root.rstrip("/")

@@ -91,3 +91,18 @@ def test_distributed_ranking_gives_the_same_draft(spark, data_dir):
     cols = ["club", "season_year", "league", "rank", "registration_id", "rating", "goal", "team"]
     assert ordered(small.teams.select(*cols)) == ordered(split.teams.select(*cols))
     assert ordered(roster_export(small)) == ordered(roster_export(split))
+
+
+def test_as_of_and_league_parameters(spark, data_dir):
+    import datetime as dt
+
+    import pitchside.runners as run
+
+    folder = f"{data_dir}/sf0.001"
+    early = run.parsed_birth_dates(spark, folder, as_of=dt.date(1900, 1, 1))
+    assert early.where(F.col("valid")).count() == 0
+    ages = run.player_ages(spark, folder, as_of=dt.date(2030, 8, 8))
+    assert {r.as_of for r in ages.select("as_of").distinct().collect()} == {dt.date(2030, 8, 8)}
+    picked = run.draft_teams(spark, folder, leagues=["Boys_10U", "Coed_19U"])
+    assert {r.league for r in picked.select("league").distinct().collect()} <= {"Boys_10U", "Coed_19U"}
+    assert run.draft_teams(spark, folder, leagues=[]).count() == 0
