@@ -36,7 +36,7 @@ from pitchside.functions.leagues import bracket, league
 from pitchside.functions.text import player_key
 from pitchside.session import ship_python_code
 from pitchside.sources.tables import REGISTRATIONS
-from pitchside.streaming.sinks import read_batches, write_batch
+from pitchside.streaming.sinks import BATCH_COLUMN, compact, read_batches, write_batch
 
 LATE_AFTER = _dt.timedelta(days=7)
 
@@ -220,3 +220,34 @@ def late_registration_arrivals(spark: SparkSession, out: str) -> DataFrame:
         "registration_id", "club", "season_year", "registered_at", "first_exported_at",
         delay.alias("delay_days"),
     )
+
+
+def compact_logs(spark: SparkSession, out: str) -> None:
+    """Fold the three change logs so readers skip the batches folded so far."""
+    compact(
+        spark,
+        f"{out}/league_changes",
+        lambda rows: rows.groupBy("club", "season_year", "league").agg(
+            F.sum("players").alias("players"), F.max(BATCH_COLUMN).alias(BATCH_COLUMN)
+        ),
+    )
+    compact(
+        spark,
+        f"{out}/day_changes",
+        lambda rows: rows.groupBy("club", "season_year", "day").agg(
+            F.sum("new_registrations").alias("new_registrations"),
+            F.sum("late_registrations").alias("late_registrations"),
+            F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
+        ),
+    )
+    compact(
+        spark,
+        f"{out}/snapshots",
+        lambda rows: rows.groupBy("registration_id").agg(
+            F.max_by(
+                F.struct("club", "season_year", "registered_at", "first_exported_at", "late"),
+                BATCH_COLUMN,
+            ).alias("s"),
+            F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
+        ).select("registration_id", "s.*", BATCH_COLUMN),
+    )

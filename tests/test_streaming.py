@@ -31,19 +31,19 @@ import pytest
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@pytest.mark.parametrize("provider", [None, ROCKSDB])
-def test_live_counts_retract_moved_registrations(spark, scratch, provider):
+@pytest.mark.parametrize("provider,compacted", [(None, False), (ROCKSDB, False), (None, True)])
+def test_live_counts_retract_moved_registrations(spark, scratch, provider, compacted):
     key = "spark.sql.streaming.stateStore.providerClass"
     if provider:
         spark.conf.set(key, provider)
     try:
-        _check_retractions(spark, scratch)
+        _check_retractions(spark, scratch, compacted)
     finally:
         if provider:
             spark.conf.unset(key)
 
 
-def _check_retractions(spark, scratch):
+def _check_retractions(spark, scratch, compacted=False):
     first = registration(1, "Ann", "Lee", "F", "3/7/2012")
     edited = registration(
         1, "Ann", "Lee", "M", "3/7/2012", src_order=5,
@@ -61,6 +61,8 @@ def _check_retractions(spark, scratch):
     registration_state.track_registrations(spark, f"{landing}/*", overrides, out, ckpt)
     counts = {r.league: r.players for r in registration_state.live_league_counts(spark, out).collect()}
     assert counts == {"Girls_10U": 1, "Boys_10U": 1}
+    if compacted:
+        registration_state.compact_logs(spark, out)
     _land(spark, [edited], f"{landing}/w2")
     registration_state.track_registrations(spark, f"{landing}/*", overrides, out, ckpt)
     counts = {r.league: r.players for r in registration_state.live_league_counts(spark, out).collect()}
@@ -71,3 +73,9 @@ def _check_retractions(spark, scratch):
     late_rows = registration_state.late_registration_arrivals(spark, out).collect()
     assert sorted((r.registration_id, r.delay_days) for r in late_rows) == [
         (1001, 32), (1002, 62), (1003, 32)]
+    if compacted:
+        registration_state.compact_logs(spark, out)
+        again = registration_state.live_league_counts(spark, out).collect()
+        assert {r.league: r.players for r in again} == {"Boys_10U": 2}
+        late_again = registration_state.late_registration_arrivals(spark, out).collect()
+        assert len(late_again) == 3
