@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+
+from pitchside.llm.contamination import find_passages
 from pitchside.llm.near_duplicates import find_groups
 from pitchside.llm.packing import pack_documents
+from pitchside.llm.quality import judge_documents
 from pitchside.llm.records import record_digests, write_records
 from pitchside.llm.sharding import assign_shards
 from pitchside.session import scratch_path
@@ -47,3 +49,14 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return find_groups(_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    judged = judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and place."""
+    return find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
