@@ -5,18 +5,25 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from pitchside.llm.contamination import find_passages
+from pitchside.llm.licenses import find_licenses
 from pitchside.llm.near_duplicates import find_groups
 from pitchside.llm.packing import pack_documents
+from pitchside.llm.privacy import KINDS, find_personal_data, span_text
 from pitchside.llm.quality import judge_documents
 from pitchside.llm.records import record_digests, write_records
 from pitchside.llm.sharding import assign_shards
+from pitchside.llm.toxicity import score_toxicity
+from pitchside.llm.url_rules import ALLOW, BLOCK, judge_urls
 from pitchside.session import scratch_path
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -60,3 +67,29 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and place."""
     return find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in documents, with their places."""
+    return find_licenses(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each kind, and all spans."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = span_text(F.filter("spans", lambda x: x["kind"].isin(KINDS)))
+    return found.select("doc_id", *map(of_kind, KINDS), F.sha2(base, 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document.  A fifth of them, by a hash of doc_id,
+    teach nothing, so that the scores can be tested on them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    scored = score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl each page's URL."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
