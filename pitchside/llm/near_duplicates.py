@@ -7,9 +7,10 @@ compared.  Documents with equal multisets are one from the start.
 
 Within a band's bucket every document is first compared with one other, the
 bucket's hub.  What then belongs together is known; only pairs that are still in
-different groups are compared after that, and only if the shingles they share with
-any document at all leave room for the similarity asked for.  So a bucket of
-thousands of copies costs thousands of comparisons, not millions.
+different groups are compared after that, and only if the similarity asked for is
+still possible: by their sizes, by the shingles that each shares with any document at
+all, and because two similar documents share one of their rarest shingles.  So a
+bucket of thousands of copies costs thousands of comparisons, not millions.
 """
 
 from __future__ import annotations
@@ -118,26 +119,26 @@ def sign_documents(docs: DataFrame) -> DataFrame:
 
 
 def shingle_lists(docs: DataFrame) -> DataFrame:
-    """doc_id and all shingles of its text in ascending order, repeats included."""
+    """doc_id and all shingles of its text in ascending order.  A shingle's second,
+    third and later occurrences count as shingles of their own."""
     ship_python_code()
 
     def make(batches):
         for batch in (x for whole in batches for x in slices(whole, "text")):
-            shingle, text, _ = shingles(hash_words(batch["text"]), WORDS)
-            order = np.lexsort((_signed(shingle), text))
+            shingle, text, count = bag(*shingles(hash_words(batch["text"]), WORDS)[:2])
+            row = np.repeat(np.arange(len(count)), count)
+            again = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            shingle, text = mix(shingle[row] + again.astype(np.uint64)).view(np.int64), text[row]
             ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=batch.num_rows))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(_signed(shingle[order])))], names=["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle[np.lexsort((shingle, text))]))], names=["doc_id", "shingles"])
 
     return docs.mapInArrow(make, "doc_id long, shingles array<long>")
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
-    """Size of the intersection of two ascending multisets."""
-    both = np.concatenate([a, b])
-    rank = np.concatenate([np.arange(len(a)) - np.searchsorted(a, a), np.arange(len(b)) - np.searchsorted(b, b)])
-    order = np.lexsort((rank, both))
-    both, rank = both[order], rank[order]
-    return int(((both[1:] == both[:-1]) & (rank[1:] == rank[:-1])).sum())
+    """Size of the intersection of two sets."""
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    return int((both[1:] == both[:-1]).sum())
 
 
 def verify_pairs(pairs: DataFrame, lists: DataFrame) -> DataFrame:
@@ -166,6 +167,21 @@ def _possible(x: str, y: str):
     return (1 + SIMILARITY) * most >= SIMILARITY * (F.col(f"{x}.size") + F.col(f"{y}.size")) - 1e-6
 
 
+def rarest_shingles(lists: DataFrame) -> DataFrame:
+    """``few`` and ``more`` of each document's rarest shingles, as 32-bit hashes.
+
+    If two documents are similar enough, one of the ``few`` of the shorter one is among
+    the ``more`` of the longer one: they can't miss so many and still overlap by
+    SIMILARITY.
+    """
+    each = lists.select("doc_id", F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("often"))
+    ordered = F.array_sort(F.collect_list(F.struct("often", "shingle")))
+    short = each.join(often, "shingle").groupBy("doc_id").agg(ordered.alias("o")).select("doc_id", F.size("o").alias("n"), F.transform("o.shingle", lambda x: F.hash(x)).alias("o"))
+    first = lambda share: F.slice("o", 1, (F.col("n") - F.ceil(share * F.col("n") - 1e-6) + 1).cast("int"))
+    return short.select("doc_id", first(2 * SIMILARITY / (1 + SIMILARITY)).alias("few"), first(SIMILARITY).alias("more"))
+
+
 def find_groups(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest doc_id of its group, one row per
     doc_id.
@@ -205,9 +221,12 @@ def find_groups(docs: DataFrame) -> DataFrame:
         buckets.select("band", "doc_id").join(sizes, "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
         .select("band", "doc_id", "size", "common", F.coalesce("component", "doc_id").alias("component")), "members")
     mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
-    members = members.join(mixed, "band", "left_semi")
-    apart = (members.alias("x").join(members.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & _possible("x", "y"))
-             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+    members = materialize(members.join(mixed, "band", "left_semi"), "members")
+    rare = rarest_shingles(lists.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    members = materialize(members.join(rare, "doc_id"), "members")
+    share_rare = F.when(F.col("x.size") <= F.col("y.size"), F.arrays_overlap("x.few", "y.more")).otherwise(F.arrays_overlap("x.more", "y.few"))
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & _possible("x", "y") & share_rare
+    apart = members.alias("x").join(members.alias("y"), apart).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     more = materialize(verify_pairs(apart, lists), "links")
     groups = connected_components(links.union(more))
 
