@@ -26,6 +26,8 @@ DISCOUNT = 5
 TOP_WORDS = 2
 #: Words the model holds, those most typical of toxic text; bounds what each task loads.
 MODEL_WORDS = 200_000
+#: Labels that are broadcast to the texts, at most (some 50 MB); beyond, Spark shuffles.
+MAX_BROADCAST = 2_000_000
 #: Labelled documents that the scores are calibrated on, at most.
 CALIBRATION_ROWS = 20_000
 _WORD = np.uint64(0xFFFFFFFFFFFF0000)
@@ -50,7 +52,10 @@ def train_model(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
     """``word`` (48 bits of its hash) and ``ratio``, its log-likelihood in toxic text
     less that in ordinary text, from all documents that have a label."""
     ship_python_code()
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").filter("toxic is not null").dropDuplicates(["doc_id"]), "doc_id")
+    labels = labels.select("doc_id", "toxic").filter("toxic is not null").dropDuplicates(["doc_id"])
+    if labels.count() <= MAX_BROADCAST:
+        labels = F.broadcast(labels)
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
     pairs = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_followed, "pair long, toxic boolean")
     pairs = pairs.groupBy("pair").agg(F.max(F.col("toxic").cast("int")).alias("toxic"), F.max((~F.col("toxic")).cast("int")).alias("ordinary"))
     word = F.shiftright("pair", 16)
