@@ -22,7 +22,8 @@ def player_key(first: Column, last: Column) -> Column:
     apostrophes stay.
     """
     joined = F.concat(F.coalesce(first, F.lit("")), F.coalesce(last, F.lit("")))
-    return F.regexp_replace(F.lower(joined), _KEY_STRIP, "")
+    # Lower-casing a whole text turns a sigma at a word's end into another letter.
+    return F.regexp_replace(F.lower(F.replace(joined, F.lit("Σ"), F.lit("σ"))), _KEY_STRIP, "")
 
 
 def trim_ws(c: Column) -> Column:

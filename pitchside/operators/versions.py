@@ -36,7 +36,8 @@ def distinct_evaluations(evals: DataFrame, sheet: str | None = None) -> DataFram
     chosen = evals.where(F.col("sheet_index") == 1) if sheet is None else evals.where(
         F.col("sheet") == F.lit(sheet)
     )
-    return chosen.distinct()
+    # Copies agree in every column, so the long comments aren't needed to tell rows apart.
+    return chosen.drop("comments").distinct()
 
 
 def all_distinct_evaluations(evals: DataFrame) -> DataFrame:

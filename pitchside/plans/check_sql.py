@@ -555,12 +555,13 @@ SELECT club, season_year, team, """ + ", ".join(
 ) + """
 FROM cells GROUP BY club, season_year, team"""
 
-SIBLING_TEAM_SPLITS_SQL = APP + f"""SELECT club, season_year, league, family,
-  list_sort(list(DISTINCT registration_id)) AS registration_ids,
-  list_sort(list(DISTINCT team)) AS teams
-FROM (SELECT *, lower({_trim('account_email')}) AS family FROM teams)
-WHERE family IS NOT NULL AND family <> '' GROUP BY ALL
-HAVING count(DISTINCT registration_id) >= 2 AND count(DISTINCT team) >= 2"""
+SIBLING_TEAM_SPLITS_SQL = APP + f""", kids AS (
+  SELECT DISTINCT club, season_year, league, lower({_trim('account_email')}) AS family, registration_id, team
+  FROM teams WHERE lower({_trim('account_email')}) <> '')
+SELECT k.* FROM kids k JOIN (
+  SELECT club, season_year, league, family FROM kids GROUP BY ALL
+  HAVING count(DISTINCT registration_id) >= 2 AND count(DISTINCT team) >= 2) s
+  USING (club, season_year, league, family)"""
 
 BY_QUERY = {
     "registration_latest": REGISTRATION_LATEST_SQL,

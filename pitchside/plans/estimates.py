@@ -1,11 +1,13 @@
 """Rating estimates for players no evaluator rated.
 
 Unrated players are dealt after every rated one, so a league with many of
-them gets unbalanced teams.  The estimate starts from the season's median
-rating and adds only what the rated rows support:
+them gets unbalanced teams.  The estimate starts from the league's mean
+rating, shrunk toward the season's median, and adds only what the rated rows
+support:
 
-* **club and league** - the club's mean in the league, shrunk toward the
-  centre by empirical Bayes: the weight n / (n + s2 / t2) uses the pooled
+* **club** - the club's mean in the league, shrunk toward the league's level by
+  empirical Bayes, as leagues are toward the median: the weight n / (n + s2 / t2)
+  uses the pooled
   within-club variance s2 and the between-club variance t2 of that season and
   league, so clubs that do not really differ get no club effect;
 * **age** - the league's least-squares age slope, used only when its t
@@ -41,41 +43,40 @@ def _clip(c: F.Column) -> F.Column:
     return F.least(F.greatest(c, F.lit(RATING_MIN)), F.lit(RATING_MAX))
 
 
+def _shrunk(rated: DataFrame, group: list[str], within: list[str]) -> DataFrame:
+    """Mean rating of each ``group``, its rows ``n`` and the ``weight`` it deserves
+    against the centre of ``within``: 0 where groups differ no more than by chance."""
+    each = rated.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean"),
+        F.coalesce(F.var_samp("rating"), F.lit(0.0)).alias("variance"))
+    pooled = each.groupBy(*within).agg(
+        (F.sum((F.col("n") - 1) * F.col("variance")) / F.greatest(F.sum(F.col("n") - 1), F.lit(1))).alias("s2"),
+        F.coalesce(F.var_samp("mean"), F.lit(0.0)).alias("var_means"), F.avg(1.0 / F.col("n")).alias("inv_n"))
+    t2 = F.greatest(F.col("var_means") - F.col("s2") * F.col("inv_n"), F.lit(0.0))
+    weight = F.coalesce(F.try_divide(F.col("n") * t2, F.col("n") * t2 + F.col("s2")), F.lit(0.0))
+    return each.join(pooled, within).select(*group, "n", "mean", weight.alias("weight"))
+
+
 def rating_model(rated: DataFrame, min_t: float = 3.0):
     """Fit the centre, shrunk club effects and age slopes from rated rows.
 
-    Returns (centres per season, club effects per club-league, slopes per league).
+    Returns (medians per season, levels per league, club effects per club-league, slopes per league).
     """
     ok = rated.where(_in_range(F.col("rating")))
-    centres = ok.groupBy("season_year").agg(
-        F.percentile_approx("rating", 0.5, 10000).alias("centre")
+    season = ok.groupBy("season_year").agg(
+        F.percentile_approx("rating", 0.5, 10000).alias("median")
     )
-    clubs = ok.groupBy(*CLUB_LEAGUE).agg(
-        F.count(F.lit(1)).alias("cn"),
-        F.avg("rating").alias("cm"),
-        F.coalesce(F.var_samp("rating"), F.lit(0.0)).alias("cv"),
-    )
-    leagues = clubs.groupBy(*LEAGUE).agg(
-        (F.sum((F.col("cn") - 1) * F.col("cv")) / F.greatest(F.sum(F.col("cn") - 1), F.lit(1)))
-        .alias("s2"),
-        F.coalesce(F.var_samp("cm"), F.lit(0.0)).alias("var_means"),
-        F.avg(1.0 / F.col("cn")).alias("inv_n"),
-    ).withColumn("t2", F.greatest(F.col("var_means") - F.col("s2") * F.col("inv_n"), F.lit(0.0)))
-    effects = clubs.join(leagues, LEAGUE).join(centres, "season_year").select(
-        *CLUB_LEAGUE,
-        "cn",
-        F.when(
-            F.col("t2") > 0, F.col("cn") / (F.col("cn") + F.col("s2") / F.col("t2"))
-        ).otherwise(F.lit(0.0)).alias("weight"),
-        (F.col("cm") - F.col("centre")).alias("club_offset"),
-    ).select(*CLUB_LEAGUE, "cn", (F.col("weight") * F.col("club_offset")).alias("club_effect"))
+    levels = _shrunk(ok, LEAGUE, ["season_year"]).join(season, "season_year")
+    centres = levels.select(*LEAGUE, (F.col("median") + F.col("weight") * (F.col("mean") - F.col("median"))).alias("centre"))
+    effects = _shrunk(ok, CLUB_LEAGUE, LEAGUE).join(centres, LEAGUE).select(
+        *CLUB_LEAGUE, F.col("n").alias("cn"), (F.col("weight") * (F.col("mean") - F.col("centre"))).alias("club_effect"))
     fit = ok.groupBy(*LEAGUE).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("age").alias("age_mean"),
         F.covar_samp("age", "rating").alias("cxy"),
         F.var_samp("age").alias("vx"),
-        F.corr("age", "rating").alias("r"),
-    )
+        F.var_samp("rating").alias("vy"),
+    ).withColumn("r", F.try_divide("cxy", F.sqrt(F.col("vx") * F.col("vy"))))
     t_stat = F.abs(F.col("r")) * F.sqrt((F.col("n") - 2) / F.greatest(1 - F.col("r") ** 2, F.lit(1e-12)))
     slopes = fit.select(
         *LEAGUE,
@@ -84,19 +85,19 @@ def rating_model(rated: DataFrame, min_t: float = 3.0):
         .otherwise(F.lit(0.0))
         .alias("age_slope"),
     )
-    return centres, effects, slopes
+    return season, centres, effects, slopes
 
 
-def _model_estimate(rows: DataFrame, centres, effects, slopes) -> DataFrame:
+def _model_estimate(rows: DataFrame, season, centres, effects, slopes) -> DataFrame:
     joined = (
-        rows.join(centres, "season_year", "left")
+        rows.join(season, "season_year", "left").join(centres, LEAGUE, "left")
         .join(effects, CLUB_LEAGUE, "left")
         .join(slopes, LEAGUE, "left")
     )
     age_part = F.coalesce(F.col("age_slope") * (F.col("age") - F.col("age_mean")), F.lit(0.0))
     return joined.withColumn(
         "model_rating",
-        _clip(F.col("centre") + F.coalesce(F.col("club_effect"), F.lit(0.0)) + age_part),
+        _clip(F.coalesce("centre", "median") + F.coalesce(F.col("club_effect"), F.lit(0.0)) + age_part),
     )
 
 
@@ -129,10 +130,10 @@ def latest_past(rows: DataFrame, past: DataFrame) -> DataFrame:
 
 def estimate_unrated(prepared: DataFrame, inputs: DraftInputs, min_t: float = 3.0) -> DataFrame:
     """The prepared rows with a null rating, each with an estimate and its basis."""
-    centres, effects, slopes = rating_model(prepared, min_t)
+    season, centres, effects, slopes = rating_model(prepared, min_t)
     past = past_ratings(inputs.evaluations)
     rated = prepared.where(_in_range(F.col("rating")))
-    check = _model_estimate(rated, centres, effects, slopes).join(
+    check = _model_estimate(rated, season, centres, effects, slopes).join(
         latest_past(rated, past), ["club", "season_year", "player_key"]
     )
     trust = check.agg(
@@ -140,7 +141,7 @@ def estimate_unrated(prepared: DataFrame, inputs: DraftInputs, min_t: float = 3.
          < F.avg(F.abs(F.col("model_rating") - F.col("rating")))).alias("past_helps")
     ).first()[0]
     unrated = prepared.where(F.col("rating").isNull())
-    modelled = _model_estimate(unrated, centres, effects, slopes)
+    modelled = _model_estimate(unrated, season, centres, effects, slopes)
     if trust:
         modelled = modelled.join(
             latest_past(unrated, past), ["club", "season_year", "player_key"], "left"

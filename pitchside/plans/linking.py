@@ -6,7 +6,7 @@ with one deletion this covers a wrong, missing or extra letter and two
 swapped neighbours.  Comparing every evaluation with every registration of a
 club would be quadratic; instead both sides are expanded to their deletion
 variants and joined on (club, season_year, variant), an equi-join that finds
-exactly the linked pairs.  No candidate list is capped.  The Levenshtein
+exactly the linked pairs.  Keys of any length link; an empty key holds no name.  No candidate list is capped.  The Levenshtein
 distance of each pair is reported.
 """
 
@@ -20,9 +20,6 @@ from pitchside.plans.evaluations import LINK_KEY, _current_keys
 from pitchside.operators.versions import distinct_evaluations
 from pitchside.sources.tables import DraftInputs
 
-# Keys shorter than this are too short to link by spelling.
-MIN_KEY_LENGTH = 6
-
 
 def _variants_sql(column: str, max_deletions: int) -> str:
     one = (f"transform(sequence(1, length({column})), "
@@ -40,12 +37,12 @@ def near_name_links(inputs: DraftInputs, max_deletions: int = 1) -> DataFrame:
     """First-sheet evaluations without an exact key match, paired with every
     registration of the same club and season whose key is linked (see module
     docstring); ``closest`` marks the nearest registrations by edit distance."""
-    regs = _current_keys(inputs).where(F.length("player_key") >= MIN_KEY_LENGTH)
+    regs = _current_keys(inputs).where(F.col("player_key") != "")
     evals = distinct_evaluations(inputs.evaluations).withColumn(
         "player_key", player_key(F.col("player_first_name"), F.col("player_last_name"))
     )
     unmatched = evals.join(regs.select(*LINK_KEY), list(LINK_KEY), "left_anti").where(
-        F.length("player_key") >= MIN_KEY_LENGTH
+        F.col("player_key") != ""
     )
     variants = F.expr(_variants_sql("player_key", max_deletions))
     reg_v = regs.select(

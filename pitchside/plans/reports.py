@@ -254,7 +254,7 @@ def team_summary(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
     )
 
 
-def team_summary_wide(d: Draft, teams: Sequence[int] = range(1, 17),
+def team_summary_wide(d: Draft, teams: Sequence[int],
                       leagues: Sequence[str] = LEAGUES) -> DataFrame:
     """The balance table with one column per team number of an explicit range
     (null where a league has fewer teams), as a spreadsheet shows it.  The
@@ -545,17 +545,15 @@ def sibling_team_splits(d: Draft) -> DataFrame:
     """Families (one account email) with several children in one league who
     were dealt to different teams, for families asking to keep them together.
 
-    One row per (club, season, league, family) with the children's
-    registration ids and their teams, both ascending.
+    One row per child: its family, registration id and team.  A placeholder
+    address that many sign-ups share gives many rows, never one huge one.
     """
     family = F.lower(trim_ws(F.col("account_email")))
     kids = d.teams.where(family.isNotNull() & (family != "")).select(
         *LEAGUE_KEY, family.alias("family"), "registration_id", "team"
     ).distinct()
-    per_family = kids.groupBy(*LEAGUE_KEY, "family").agg(
-        F.array_sort(F.collect_set("registration_id")).alias("registration_ids"),
-        F.array_sort(F.collect_set("team")).alias("teams"),
-    )
-    return per_family.where(
-        (F.size("registration_ids") >= 2) & (F.size("teams") >= 2)
-    )
+    split = kids.groupBy(*LEAGUE_KEY, "family").agg(
+        F.min("team").alias("low_team"), F.max("team").alias("high_team"),
+        F.min("registration_id").alias("low_id"), F.max("registration_id").alias("high_id"),
+    ).where("low_team < high_team and low_id < high_id").select(*LEAGUE_KEY, "family")
+    return kids.join(split, [*LEAGUE_KEY, "family"], "left_semi")

@@ -1,7 +1,8 @@
 """Keyed tables updated in place: the current-registrations table and the
 evaluations table.
 
-A table is Parquet partitioned by ``bucket`` = hash(key) mod ``buckets``.  An
+A table is Parquet partitioned by ``bucket``, named "hash(key) mod n of n" for n
+buckets.  Asking for another number of buckets rewrites the whole table once.  An
 upsert reads only the buckets its new rows touch, merges them with the new
 rows (keeping, per key, the row that sorts last by the version order), stores
 the merged buckets in the checkpoint folder and then replaces exactly those
@@ -27,7 +28,7 @@ BUCKET = "bucket"
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("string")
 
 
 def _read_existing(spark: SparkSession, table: str) -> DataFrame | None:
@@ -50,11 +51,14 @@ def upsert(
     """Merge ``rows`` into ``table`` by ``keys``; per key the row greatest in
     ``order`` wins.  Returns the table."""
     keys, columns = list(keys), rows.columns
-    fresh = rows.withColumn(BUCKET, _bucket(keys, buckets))
+    bucket = F.concat(_bucket(keys, buckets), F.lit(f" of {buckets}"))
+    fresh, resized = rows.withColumn(BUCKET, bucket), False
     existing = _read_existing(spark, table)
     if existing is not None:
+        resized = not existing.where(~F.col(BUCKET).endswith(f" of {buckets}")).isEmpty()
         touched = fresh.select(BUCKET).distinct()
-        old = existing.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
+        old = existing if resized else existing.join(touched, BUCKET, "left_semi")
+        old = old.select(*columns).withColumn(BUCKET, bucket)
         fresh = fresh.unionByName(old)
     others = [c for c in columns if c not in keys]
     version = F.struct(*[F.col(c) for c in order]) if order else F.lit(0)
@@ -63,9 +67,9 @@ def upsert(
     ).select(*keys, *[F.col("__row." + c).alias(c) for c in others], BUCKET)
     staged = materialize(merged.select(*columns, BUCKET), "upsert")
     (
-        staged.repartition(BUCKET)
+        staged.hint("rebalance", BUCKET)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if resized else "dynamic")
         .partitionBy(BUCKET)
         .parquet(table)
     )

@@ -124,3 +124,9 @@ def test_clean_names():
     assert clean_names(raw) == ["player_first_name", "player_first_name_2", "x2nd_contact",
                                 "parent_s_approval_medical_release", "e_mail_address", "age"]
     assert clean_names(clean_names(raw)) == clean_names(raw)
+
+
+def test_player_key_ignores_the_case_of_a_final_sigma(spark):
+    row = spark.range(1).select(
+        player_key(F.lit("ΝΙΚΟΣ"), F.lit("ΠΑΠΠΑΣ")).alias("upper"), player_key(F.lit("νικοσ"), F.lit("παππασ")).alias("lower")).first()
+    assert row.upper == row.lower

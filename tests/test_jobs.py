@@ -5,7 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from pitchside.config import SCRIPT_CONFIG
 from pitchside.operators.columns import clean_column_names, drop_column_range
+from pitchside.sources.tables import load_folder
 from pitchside.plans.draft import build_draft
 from pitchside.plans.jobs import read_assignments, run_draft
 from pitchside.plans.reports import roster_export, team_summary_wide
@@ -107,3 +109,12 @@ def test_redraft_changed_scopes_converges_to_full_draft(spark, data_dir, scratch
     runs = spark.read.parquet(state)
     assert runs.select("run").distinct().count() == 3
     assert runs.where(F.col("run") == 3).count() == scope_fingerprints(full).count()
+
+
+def test_run_draft_with_the_script_preset_is_the_script_draft(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    tables = [f"{folder}/{t}.parquet" for t in ("registrations", "evaluations", "league_targets", "birth_year_overrides")]
+    run_draft(spark, *tables, f"{scratch}/script", f"{scratch}/script_rejects", preset="script")
+    want = build_draft(load_folder(spark, folder), SCRIPT_CONFIG).teams
+    got = read_assignments(spark, f"{scratch}/script")
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).isEmpty()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pitchside.plans.draft import prepare_players
 from pitchside.plans.estimates import estimate_unrated
 from pitchside.plans.evaluations import player_keys_current, unmatched_evaluations
-from pitchside.plans.linking import MIN_KEY_LENGTH, near_name_links
-from pitchside.sources.tables import load_folder
+from pitchside.plans.linking import near_name_links
+from pitchside.sources.tables import BIRTH_YEAR_OVERRIDES, EVALUATIONS, REGISTRATIONS, DraftInputs, load_folder
+from tests.builders import evaluation, registration, targets
 
 
 def _variants(key):
@@ -18,8 +19,8 @@ def _variants(key):
 
 def test_near_name_links_matches_brute_force(spark, data_dir):
     inputs = load_folder(spark, f"{data_dir}/sf0.001")
-    regs = [r for r in player_keys_current(inputs).collect() if len(r.player_key) >= MIN_KEY_LENGTH]
-    evals = [r for r in unmatched_evaluations(inputs).collect() if len(r.player_key) >= MIN_KEY_LENGTH]
+    regs = [r for r in player_keys_current(inputs).collect() if r.player_key]
+    evals = [r for r in unmatched_evaluations(inputs).collect() if r.player_key]
     want = set()
     for e in evals:
         ev = _variants(e.player_key)
@@ -68,3 +69,25 @@ def test_estimates_no_worse_than_the_mean_without_signal(spark, data_dir):
     prepared = prepare_players(inputs)[-1]
     mae, base = _held_out_mae(spark, prepared, inputs)
     assert mae <= base + 0.02
+
+
+def test_short_names_link_too(spark):
+    regs = spark.createDataFrame([registration(1, "An", "Lee", "F", "5/1/2012")], REGISTRATIONS)
+    evals = spark.createDataFrame([evaluation(1, "Ann", "Lee", 3.0)], EVALUATIONS)
+    found = near_name_links(DraftInputs(regs, evals, targets(spark), spark.createDataFrame([], BIRTH_YEAR_OVERRIDES)))
+    assert [r.registration_id for r in found.collect()] == [1001]
+
+
+def _prepared(spark, rows):
+    return spark.createDataFrame(
+        rows, "club string, season_year int, league string, rank int, registration_id long, "
+              "player_key string, age double, rating double")
+
+
+def test_estimates_keep_the_level_of_each_league(spark, data_dir):
+    """Made-up leagues with one club, one age and (the first) one rating each."""
+    rows = [("K", 2022, league, i, 1000 * n + i, f"p{n}-{i}", 9.0, None if i % 4 == 0 else level + spread * (i % 3 - 1))
+            for n, (league, level, spread) in enumerate([("Boys_10U", 2.0, 0.0), ("Girls_10U", 4.0, 0.5)]) for i in range(200)]
+    got = estimate_unrated(_prepared(spark, rows), load_folder(spark, f"{data_dir}/sf0.001"))
+    means = {r.league: r.m for r in got.groupBy("league").agg(F.avg("estimated_rating").alias("m")).collect()}
+    assert abs(means["Boys_10U"] - 2) < 0.2 and abs(means["Girls_10U"] - 4) < 0.2

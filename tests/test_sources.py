@@ -6,6 +6,7 @@ import io
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchside.plans.draft import build_draft
@@ -13,6 +14,7 @@ from pitchside.plans.reports import roster_export
 from pitchside.sources.csv import read_roster_csv, read_signup_csv, write_roster_csv
 from pitchside.sources.split import write_split_by_key
 from pitchside.sources.workbooks import read_evaluation_workbooks
+from pitchside.sources.tables import REGISTRATIONS
 from tests.builders import golden
 
 HEADER = (
@@ -168,3 +170,11 @@ def test_split_by_key_on_sign_ups(spark, data_dir, scratch):
     assert written == counts
     assert sum(counts.values()) == regs.where(F.col("city").isNotNull() & (F.col("city") != "")).count()
     assert len({k.lower() for k in counts}) == len(counts)
+
+
+def test_signup_csv_files_with_other_column_orders_are_refused(spark, scratch):
+    names = [f.name for f in REGISTRATIONS.fields if f.name != "src_order"]
+    for name, order in (("a", names), ("b", names[::-1])):
+        spark.createDataFrame([tuple(order)], ", ".join(f"{c} string" for c in order)).coalesce(1).write.option("header", True).csv(f"{scratch}/mixed/{name}")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_signup_csv(spark, f"{scratch}/mixed").collect()

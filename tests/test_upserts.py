@@ -30,3 +30,11 @@ def test_evaluations_upsert_keeps_each_sheet_row_once(spark, data_dir, scratch):
     got = upsert_evaluations(spark, inputs.evaluations, table, buckets=4)
     assert got.count() == inputs.evaluations.dropDuplicates(["workbook", "sheet", "sheet_row"]).count()
     assert got.count() == evaluation_ingest(inputs).count()
+
+
+def test_another_number_of_buckets_keeps_one_row_per_registration(spark, data_dir, scratch):
+    inputs = load_folder(spark, f"{data_dir}/odd")
+    table = f"{scratch}/resized"
+    upsert_current_registrations(spark, inputs.registrations, table, buckets=4)
+    got = upsert_current_registrations(spark, inputs.registrations.limit(20), table, buckets=8)
+    assert _ordered(got) == _ordered(registration_latest(inputs))
