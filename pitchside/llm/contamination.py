@@ -26,7 +26,7 @@ MAX_BROADCAST = 1_000_000
 
 def tokens(text: Column) -> Column:
     """Hashes of the words: runs of letters, digits and characters beyond ASCII, lower case."""
-    words = F.filter(F.split(F.lower(text), "[\\x00-/:-@\\[-`{-\\x7f]+"), lambda word: word != "")
+    words = F.array_remove(F.split(F.lower(text), "[\\x00-/:-@\\[-`{-\\x7f]+"), "")
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
