@@ -112,7 +112,8 @@ def _within(words: Words, points: np.ndarray, spans: list[list[tuple]]) -> tuple
 
 
 def nearby_words(docs: DataFrame) -> DataFrame:
-    """``entity``, ``word`` and ``context`` (hashes) for words near personal data."""
+    """``entity``, ``mention`` (the words around it), ``word`` and its ``context``, all
+    as hashes, for words near personal data."""
     ship_python_code()
 
     def scan(batches):
@@ -128,13 +129,14 @@ def nearby_words(docs: DataFrame) -> DataFrame:
                 value = texts[text][start:end]
                 value = value.lower() if kind in ("email", "ip") else DIGITS.sub("", value)
                 entity = hash_words(pa.array([kind + re.sub("[^0-9a-z]", "é", value)])).hash.view(np.int64)[0]
-                for i in (*range(max(0, a - NEAR), a), *range(b, min(len(words.hash), b + NEAR))):
-                    if words.text[i] == text and not inside[i]:
-                        rows.append((entity, words.hash[i].astype(np.int64), context[i].astype(np.int64)))
+                near = np.array([*range(max(0, a - NEAR), a), *range(b, min(len(words.hash), b + NEAR))], int)
+                near = near[(words.text[near] == text) & ~inside[near]]
+                mention = words.hash[near].sum(dtype=np.uint64).astype(np.int64)
+                rows += [(entity, mention, words.hash[i].astype(np.int64), context[i].astype(np.int64)) for i in near]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(x, np.int64)) for x in zip(*rows)], names=["entity", "word", "context"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(x, np.int64)) for x in zip(*rows)], names=["entity", "mention", "word", "context"])
 
-    return docs.select("text").mapInArrow(scan, "entity long, word long, context long")
+    return docs.select("text").mapInArrow(scan, "entity long, mention long, word long, context long")
 
 
 def scan_documents(docs: DataFrame, marks: np.ndarray) -> DataFrame:
@@ -175,8 +177,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     are ignored.
     """
     near = materialize(nearby_words(docs), "near-words").distinct()
-    entities = near.groupBy("entity").agg(F.count_distinct("context").alias("n_entity"))
-    together = near.groupBy("entity", "word").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= LEAST_CONTEXTS)
+    entities = near.groupBy("entity").agg(F.count_distinct("mention").alias("n_entity"))
+    together = near.groupBy("entity", "word").agg(F.count_distinct("context").alias("n_both")).filter(F.col("n_both") >= LEAST_CONTEXTS)
     together = materialize(together.join(entities, "entity"), "revealing")
     marks = np.zeros(1 << MARK_BITS, bool)
     mark = F.shiftrightunsigned("word", 64 - MARK_BITS).cast("int")
