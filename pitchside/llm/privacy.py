@@ -179,7 +179,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     near = materialize(nearby_words(docs), "near-words").distinct()
     entities = near.groupBy("entity").agg(F.count_distinct("mention").alias("n_entity"))
     together = near.groupBy("entity", "word").agg(F.count_distinct("context").alias("n_both")).filter(F.col("n_both") >= LEAST_CONTEXTS)
-    together = materialize(together.join(entities, "entity"), "revealing")
+    # A word has at least the contexts it has near any entity, which rules out common words.
+    nearby = near.groupBy("word").agg(F.count_distinct("context").alias("n_word"))
+    n = F.lit(float(max(2, docs.count())))
+    content = F.log(n / F.least("n_entity", n - 1))
+    shared = F.log(F.col("n_both") * n / (F.col("n_word") * F.least("n_entity", n - 1)))
+    together = together.join(entities, "entity").join(nearby, "word").filter(shared / content >= GENERALISE).drop("n_word")
+    together = materialize(together, "revealing")
     marks = np.zeros(1 << MARK_BITS, bool)
     mark = F.shiftrightunsigned("word", 64 - MARK_BITS).cast("int")
     marks[[r[0] for r in together.select(mark).distinct().collect()]] = True  # 2**MARK_BITS numbers at most
@@ -187,9 +193,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     scanned = materialize(scan_documents(docs, marks), "personal-data")
     hits = scanned.select("doc_id", "text_hash", F.explode("hits").alias("hit")).select("doc_id", "text_hash", "hit.*")
     often = hits.join(together.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count_distinct("context").alias("n_word"))
-    n = F.lit(float(max(2, scanned.count())))
-    content = F.log(n / F.least("n_entity", n - 1))
-    shared = F.log(F.col("n_both") * n / (F.col("n_word") * F.least("n_entity", n - 1)))
     told = together.join(often, "word").groupBy("word").agg(F.max(shared / content).alias("told")).filter(F.col("told") >= GENERALISE)
     kind = F.when(F.col("told") >= REMOVE, REMOVED).otherwise(GENERAL)
     clues = (hits.join(told, "word").select("doc_id", "text_hash", F.struct(kind.alias("kind"), "start", "end").alias("span"))
