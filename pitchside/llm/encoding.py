@@ -8,20 +8,39 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Words whose ids a task remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Parts of words whose ids a task remembers; beyond it, it starts afresh.
+REMEMBERED = 600_000
 #: Words encoded in one call.
 WORDS_PER_CALL = 512
-TAIL = ".,!?;:%$#&*|()"
+
+# Kinds of bytes.  Tokens end between a letter, a digit and a mark and after each digit.
+# An apostrophe may belong to the letters after it, so it counts as OTHER, like all beyond ASCII.
+SPACE, LETTER, DIGIT, MARK, OTHER = range(5)
+_SPACES = b" \n\r\t"
+_KIND = np.full(256, OTHER, np.uint8)
+for _kind, _bytes in ((MARK, range(33, 127)), (SPACE, _SPACES), (DIGIT, b"0123456789"), (OTHER, b"'"),
+                      (LETTER, b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")):
+    _KIND[list(_bytes)] = _kind
+
+
+def _starts(kind: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Marks the bytes at which a part of a word starts."""
+    before, here = kind[:-1], kind[1:]
+    start = kind != SPACE
+    start[1:] &= (before == SPACE) | ((before != OTHER) & (here != OTHER) & ((before != here) | (here == DIGIT)))
+    texts = texts[texts < len(kind)]
+    start[texts] = kind[texts] != SPACE
+    return start
 
 
 class Encoder:
     """Encodes texts with a ``tokenizers`` file, without special tokens around them.
 
     Tokenizers that lower-case, drop white space and mark the end of a word give
-    each word its ids no matter what stands around it.  For those, ids are
-    remembered by word, which is several times faster and gives the same ids as
-    encoding the whole text.  Every other tokenizer encodes whole texts.
+    letters, digits and punctuation marks the same ids no matter what stands around
+    them.  For those, each batch is cut into such parts, each distinct part is encoded
+    once and its ids are remembered, which is several times faster and gives the same
+    ids as encoding the whole text.  Every other tokenizer encodes whole texts.
     """
 
     def __init__(self, path: str):
@@ -35,12 +54,14 @@ class Encoder:
         self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
         mark = spec["model"].get("end_of_word_suffix")
         cut = json.dumps(spec.get("pre_tokenizer"))
-        self._by_word = bool(mark) and r"[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+" in cut and '"Removed"' in cut
-        if self._by_word:
+        self._by_part = (bool(mark) and r"[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+" in cut and '"Removed"' in cut
+                         and '"Lowercase"' in json.dumps(spec.get("normalizer")))
+        if self._by_part:
+            self._special = [x["content"].lower().encode() for x in spec.get("added_tokens", [])]
             self._last = np.zeros(size, dtype=bool)
             for token, i in self._tokenizer.get_vocab().items():
                 self._last[i] = token.endswith(mark)
-            self._known: dict[str, bytes] = {"": b""}
+            self._known: dict[str, bytes] = {}
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -60,33 +81,36 @@ class Encoder:
             else:  # a letter that lower-cases to more than letters
                 self._known.update(zip(some, self._encode_each(some)))
 
-    def _learn(self, words: set[str]) -> None:
-        """Most words are letters with some punctuation after them; both parts keep
-        their ids when they stand apart."""
-        known = self._known
-        letters = list(filter(str.isalpha, words))
-        others = words.difference(letters)
-        cores = {word: core for word in others if (core := word.rstrip(TAIL)).isalpha()}
-        self._encode_letters([*letters, *(set(cores.values()).difference(letters) - known.keys())])
-        apart = others.difference(cores) | {word[len(core):] for word, core in cores.items()}
-        apart = list(apart - known.keys())
-        known.update(zip(apart, self._encode_each(apart)))
-        for word, core in cores.items():
-            known[word] = known[core] + known[word[len(core):]]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _ids_of(self, parts: list[str]) -> list[bytes]:
+        if len(self._known) > REMEMBERED:
+            self._known = {}
+        new = [part for part in parts if part not in self._known]
+        self._encode_letters(list(filter(str.isalpha, new)))
+        others = [part for part in new if not part.isalpha()]
+        self._known.update(zip(others, self._encode_each(others)))
+        return list(map(self._known.__getitem__, parts))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Little-endian ids of each text, ``dtype`` wide; none for a null text."""
-        texts = [text or "" for text in texts]
-        if not self._by_word:
-            return self._encode_each(texts)
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known = {"": b""}
-        words = set().union(*split) if split else set()
-        if new := words - self._known.keys():
-            self._learn(new)
-        get = self._known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        texts = texts.cast(pa.large_string()).fill_null("")
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        if offsets[0] == offsets[-1]:
+            return [b""] * len(texts)
+        data = texts.buffers()[2][offsets[0]:offsets[-1]].to_pybytes().lower()
+        if not self._by_part or any(x in data for x in self._special):
+            return self._encode_each(texts.to_pylist())
+        offsets = offsets - offsets[0]
+        kind = np.frombuffer(data.translate(_KIND.tobytes()), np.uint8)
+        start = _starts(kind, offsets[:-1])
+        solid = kind != SPACE
+        # Parts side by side, without the space between them, are an Arrow array.
+        edges = np.append(np.flatnonzero(start[solid]), np.count_nonzero(solid))
+        parts = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data.translate(None, _SPACES))).dictionary_encode()
+        ids = pa.array(self._ids_of(parts.dictionary.to_pylist()), pa.large_binary()).take(parts.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64) if len(ids) else np.zeros(1, np.int64)
+        ids = ids.buffers()[2].to_pybytes() if len(ids) else b""
+        bounds = ends[np.searchsorted(np.flatnonzero(start), offsets)].tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)

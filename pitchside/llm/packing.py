@@ -39,9 +39,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     def cut(batches):
         encode, part = encoder(tokenizer), TaskContext.get().partitionId()
         end, width, seen = np.array([end_id], encode.dtype).tobytes(), encode.dtype.itemsize, [0] * (capacity + 1)
-        for batch in (x for whole in batches for x in slices(whole, "text")):
+        for batch in (x for whole in batches for x in slices(whole, "text", 4_000_000)):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode.encode(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode.encode(batch["text"])):
                 ids = np.frombuffer(ids + end, encode.dtype).astype("<u4").tobytes()
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]

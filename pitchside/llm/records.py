@@ -94,11 +94,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
         encode, position, sink = encoder(tokenizer), 0, None
         end = np.array([end_id], encode.dtype).tobytes()
         store, root = _store(folder)
-        for batch in (x for whole in batches for x in slices(whole, "text")):
+        for batch in (x for whole in batches for x in slices(whole, "text", 4_000_000)):
             if sink is None:
                 sink = store.open_output_stream(f"{root}/.writing-{part}-{attempt}")
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode.encode(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode.encode(batch["text"])):
                 ids += end
                 record = frame(struct.pack("<qB", NO_ID if doc_id is None else doc_id, encode.dtype.itemsize) + ids)
                 sink.write(record)

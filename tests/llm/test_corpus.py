@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,15 +98,20 @@ def test_shards_hold_equal_slots_and_few_move():
 
 def test_encoder_gives_the_ids_of_whole_texts():
     texts = ["It's a DOG's life, ISN'T it?! ...", "naïve Σ ΟΔΟΣ İstanbul 12a 3.5\t x y", "<|endoftext|> end", "a\r\nb  c", "", "étude, ÉTUDE."]
+    pick = random.Random(4)
+    bits = [*"aBZ09 '',.<>|!?\n\t\u0338\u0301=é“İΣςß½中\x00\x85-_", "'s", "'LL", "ll", "\r"]
+    texts += ["".join(pick.choices(bits, k=pick.randrange(40))) for _ in range(5000)]
     encode = Encoder(TOKENIZER)
-    assert encode.encode(texts) == encode._encode_each(texts) == encode.encode(texts)
+    for some in (texts, texts[3:], [" "], []):  # the first holds a special token
+        assert encode.encode(pa.array(some, pa.string())) == encode._encode_each(some) == encode.encode(pa.array(some, pa.string()))
+    assert encode.encode(pa.array([None, "a"], pa.string()))[0] == b""
 
 
 def test_records_round_trip_and_damage(spark, scratch):
     folder = f"{scratch}/records"
     write_records(docs(spark, (5, "one two"), (-3, "three"), (9, None)), folder, TOKENIZER, 2)
     encode = Encoder(TOKENIZER)
-    want = [np.frombuffer(x, encode.dtype).tolist() + [2] for x in encode.encode(["three", "one two", ""])]
+    want = [np.frombuffer(x, encode.dtype).tolist() + [2] for x in encode.encode(pa.array(["three", "one two", ""]))]
     rows = sorted(read_records(spark, folder).collect(), key=lambda r: r.doc_id)
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in rows] == want
     found = {r.doc_id: r for r in record_digests(spark, folder).collect()}
