@@ -31,6 +31,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Two documents at similarity 0.8 share no band with probability (1 - 0.8**5)**25 = 0.00005.
 BANDS, ROWS = 25, 5
+#: Points drawn at once, which bounds the memory of a task.
+POINTS = 200_000
 
 
 def bag(shingle: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,23 +67,25 @@ def signatures(shingle: np.ndarray, text: np.ndarray, count: np.ndarray, texts:
     while len(row_text):
         # Short texts need many points of each shingle, long ones few.
         short = weight[row_text] < 200
-        for some, step in ((np.flatnonzero(short), 48), (np.flatnonzero(~short), 3)):
-            time, drawn = np.zeros(len(some)), 0
-            while len(some):
-                k = np.arange(drawn, drawn + step, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                x = mix(seed[some][:, None] + k)
-                gap = -np.log((np.right_shift(x, np.uint64(11)) + 0.5) * 2.0**-53) / (width[some] * size)[:, None]
-                gap[:, 0] += time
-                times = np.cumsum(gap, axis=1)
-                y = mix(x)
-                part = (np.bitwise_and(y, np.uint64(0xFFFFFFFF)) * np.uint64(size)) >> np.uint64(32)
-                at = low[some][:, None] + width[some][:, None] * (np.right_shift(y, np.uint64(32)) * 2.0**-32)
-                ok = (times <= until[row_text[some]][:, None]) & (at < most[some][:, None])
-                slot = row_text[some][:, None] * size + part.astype(np.int64)
-                np.minimum.at(earliest.reshape(-1), slot[ok], times[ok])
-                time, drawn = times[:, -1], drawn + step
-                going = time <= until[row_text[some]]
-                some, time = some[going], time[going]
+        for every, step in ((np.flatnonzero(short), 48), (np.flatnonzero(~short), 3)):
+            for i in range(0, len(every), POINTS // step):
+                some = every[i:i + POINTS // step]
+                time, drawn = np.zeros(len(some)), 0
+                while len(some):
+                    k = np.arange(drawn, drawn + step, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                    x = mix(seed[some][:, None] + k)
+                    gap = -np.log((np.right_shift(x, np.uint64(11)) + 0.5) * 2.0**-53) / (width[some] * size)[:, None]
+                    gap[:, 0] += time
+                    times = np.cumsum(gap, axis=1)
+                    y = mix(x)
+                    part = (np.bitwise_and(y, np.uint64(0xFFFFFFFF)) * np.uint64(size)) >> np.uint64(32)
+                    at = low[some][:, None] + width[some][:, None] * (np.right_shift(y, np.uint64(32)) * 2.0**-32)
+                    ok = (times <= until[row_text[some]][:, None]) & (at < most[some][:, None])
+                    slot = row_text[some][:, None] * size + part.astype(np.int64)
+                    np.minimum.at(earliest.reshape(-1), slot[ok], times[ok])
+                    time, drawn = times[:, -1], drawn + step
+                    going = time <= until[row_text[some]]
+                    some, time = some[going], time[going]
         missing = np.isinf(earliest).any(axis=1) & (weight > 0)
         until *= 2
         again = missing[row_text]
