@@ -6,7 +6,7 @@ weighted Jaccard similarity, are cut into bands; documents that share a band are
 compared.  Documents with equal multisets are one from the start.
 
 Within a band's bucket every document is first compared with one other, the
-bucket's hub.  What then belongs together is known; only pairs that are still in
+bucket's hub, and those outside the hub's group with a second one.  What then belongs together is known; only pairs that are still in
 different groups are compared after that, and only if the similarity asked for is
 still possible: by their sizes, by the shingles that each shares with any document at
 all, and because two similar documents share one of their rarest shingles.  So a
@@ -186,6 +186,15 @@ def rarest_shingles(lists: DataFrame) -> DataFrame:
     return short.select("doc_id", first(2 * SIMILARITY / (1 + SIMILARITY)).alias("few"), first(SIMILARITY).alias("more"))
 
 
+def _undecided(buckets: DataFrame, sizes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of those buckets that hold documents of different groups."""
+    members = materialize(
+        buckets.select("band", "doc_id").join(sizes, "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
+        .select("band", "doc_id", "size", "common", F.coalesce("component", "doc_id").alias("component")), "members")
+    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
+    return materialize(members.join(mixed, "band", "left_semi"), "members")
+
+
 def find_groups(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest doc_id of its group, one row per
     doc_id.
@@ -221,15 +230,22 @@ def find_groups(docs: DataFrame) -> DataFrame:
     links = materialize(verify_pairs(pairs, lists), "links")
     groups = connected_components(links)
 
-    members = materialize(
-        buckets.select("band", "doc_id").join(sizes, "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("band", "doc_id", "size", "common", F.coalesce("component", "doc_id").alias("component")), "members")
-    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
-    members = materialize(members.join(mixed, "band", "left_semi"), "members")
+    # Near copies that differ too much from their first hubs meet one more in each bucket.
+    members = _undecided(buckets, sizes, groups)
+    others = members.groupBy("band").agg(F.min_by(F.struct("doc_id", "size", "common", "component"), F.xxhash64("band", "doc_id")).alias("hub")).select("band", "hub.*")
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _possible("x", "y")
+    pairs = members.alias("x").join(others.alias("y"), apart).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    links = materialize(links.union(verify_pairs(pairs, lists)), "links")
+    groups = connected_components(links)
+
+    members = _undecided(buckets, sizes, groups)
     rare = rarest_shingles(lists.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    members = materialize(members.join(rare, "doc_id"), "members")
+    bands = members.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
+    members = materialize(members.join(rare, "doc_id").join(bands, "doc_id"), "members")
     share_rare = F.when(F.col("x.size") <= F.col("y.size"), F.arrays_overlap("x.few", "y.more")).otherwise(F.arrays_overlap("x.more", "y.few"))
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & _possible("x", "y") & share_rare
+    # A pair that shares several buckets comes from one of them.
+    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & _possible("x", "y") & share_rare & once
     apart = members.alias("x").join(members.alias("y"), apart).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     more = materialize(verify_pairs(apart, lists), "links")
     groups = connected_components(links.union(more))
