@@ -221,6 +221,27 @@ def test_toxic_words_decide(spark):
     assert toxicity.calibrate(np.zeros(0), np.zeros(0, bool))[0] > 0
 
 
+def test_all_toxic_words_count(spark, monkeypatch):
+    """Made-up insults, more than a task loads at a time; one text stands there twice."""
+    insults = words(12, 77)
+    rows = [(i, " ".join([*words(9, i), *([insults[i // 2 % 12], words(1, 7000 + i)[0], insults[i // 2 % 11]] if i % 2 else []), *words(9, 3000 + i)])) for i in range(400)]
+    truth = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    scores = lambda: sorted((r.doc_id, round(r.score, 9)) for r in score_toxicity(docs(spark, *rows, rows[5]), truth).collect())
+    whole = scores()
+    monkeypatch.setattr(toxicity, "PART_WORDS", 5)
+    assert scores() == whole and len(whole) == 401
+    assert all((score >= 0.5) == (i % 2 == 1) for i, score in whole)
+
+
+def test_words_after_very_many_others():
+    """A word is counted after each of 200,000 different ones."""
+    text = " ".join(f"w{i} the" for i in range(200_000))
+    batch = pa.RecordBatch.from_pydict({"text": [text], "toxic": [0]})
+    the = toxicity.hash_words(pa.array(["the"])).hash.view(np.int64)[0]
+    found = pa.Table.from_batches(list(toxicity._followed([batch])))
+    assert len(np.unique(found["pair"].to_numpy()[found["word"].to_numpy() == the])) == 200_000
+
+
 def test_url_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = {1: "http://A.Example.NET/en/x?q#f", 2: "https://b.net/y", 3: "http://bnet/z", 4: None, 5: "no mark", 6: "http://x.net", 7: "http://notexample.net/en/"}
