@@ -1,14 +1,13 @@
 """Personal data in documents, and the words that give it away.
 
 E-mail and IP addresses, payment card and phone numbers are found by their form.
-Each such value is then a protected entity, and the words near its mentions are
-weighed by how much they reveal of it: their pointwise mutual information with the
+Each such value is then a protected entity, and the words of the documents that mention
+it are weighed by how much they reveal of it: their pointwise mutual information with the
 entity over the whole corpus, as a share of the entity's own information content.  1
 means that who knows the word knows the entity.  Words above a threshold are
 generalised, those above a higher one removed, wherever they stand.
 
-Evidence is counted by context (a word with its neighbours), so that copies of one
-text count once.
+Evidence is counted by different texts, so that exact copies count once.
 """
 
 from __future__ import annotations
@@ -21,16 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.encoding import slices
-from pitchside.llm.words import Words, hash_words, mix
+from pitchside.llm.words import Words, hash_words
 from pitchside.session import materialize, ship_python_code
 
 KINDS = ["email", "ip", "card", "phone"]
 #: A word that reveals an entity, generalised or removed.
 GENERAL, REMOVED = "hint", "clue"
-#: Words on each side of an entity that are weighed.
-NEAR = 4
-#: Different contexts in which a word must stand near an entity.
-LEAST_CONTEXTS = 3
+#: Different texts in which a word must stand together with an entity.
+LEAST_TEXTS = 3
+#: Entities that are broadcast, at most (some 50 MB); beyond, Spark shuffles.
+MAX_BROADCAST = 1_000_000
 #: Shares of an entity's information from which a word is generalised or removed.
 GENERALISE, REMOVE = 0.85, 0.95
 #: Marks for candidate words that each task loads, whatever their number; words with
@@ -81,17 +80,6 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _contexts(words: Words) -> np.ndarray:
-    """A hash of each word's neighbours, two on either side within its text."""
-    total, n = np.zeros(len(words.hash), np.uint64), len(words.hash)
-    for shift in (-2, -1, 1, 2):
-        if n > abs(shift):
-            here, there = slice(max(0, -shift), n - max(0, shift)), slice(max(0, shift), n + min(0, shift))
-            factor = mix(np.array([shift + 9], np.uint64))[0] | np.uint64(1)
-            total[here] += np.where(words.text[here] == words.text[there], words.hash[there] * factor, np.uint64(0))
-    return mix(total)
-
-
 def _points(words: Words) -> np.ndarray:
     """Code points before each byte of the batch, and in all."""
     return np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
@@ -111,9 +99,9 @@ def _within(words: Words, points: np.ndarray, spans: list[list[tuple]]) -> tuple
     return inside, places
 
 
-def nearby_words(docs: DataFrame) -> DataFrame:
-    """``entity``, ``mention`` (the words around it), ``word`` and its ``context``, all
-    as hashes, for words near personal data."""
+def revealing_texts(docs: DataFrame) -> DataFrame:
+    """``text_hash``, ``entities`` and the other ``words``, all as hashes, of each
+    different text that holds personal data."""
     ship_python_code()
 
     def scan(batches):
@@ -121,29 +109,33 @@ def nearby_words(docs: DataFrame) -> DataFrame:
             texts = [text or "" for text in batch["text"].to_pylist()]
             spans = [base_spans(text) for text in texts]
             some = [i for i, own in enumerate(spans) if own]
+            if not some:
+                continue
             texts, spans = [texts[i] for i in some], [spans[i] for i in some]
             words = hash_words(pa.array(texts, pa.string()))
-            inside, places = _within(words, _points(words), spans)
-            context, rows = _contexts(words), []
-            for text, (kind, start, end), a, b in places:
-                value = texts[text][start:end]
-                value = value.lower() if kind in ("email", "ip") else DIGITS.sub("", value)
-                entity = hash_words(pa.array([kind + re.sub("[^0-9a-z]", "é", value)])).hash.view(np.int64)[0]
-                near = np.array([*range(max(0, a - NEAR), a), *range(b, min(len(words.hash), b + NEAR))], int)
-                near = near[(words.text[near] == text) & ~inside[near]]
-                mention = words.hash[near].sum(dtype=np.uint64).astype(np.int64)
-                rows += [(entity, mention, words.hash[i].astype(np.int64), context[i].astype(np.int64)) for i in near]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(x, np.int64)) for x in zip(*rows)], names=["entity", "mention", "word", "context"])
-
-    return docs.select("text").mapInArrow(scan, "entity long, mention long, word long, context long")
+            inside, _ = _within(words, _points(words), spans)
+            edges = np.searchsorted(words.text, np.arange(len(texts) + 1))
+            others = [np.unique(words.hash[a:b][~inside[a:b]]).view(np.int64) for a, b in zip(edges, edges[1:])]
+            values = [{_entity(kind, text[start:end]) for kind, start, end in own} for text, own in zip(texts, spans)]
+            entities = [np.unique(hash_words(pa.array(sorted(own))).hash).view(np.int64) for own in values]
+            lists = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["text_hash"].take(pa.array(some)), pa.array(entities, lists), pa.array(others, lists)], names=["text_hash", "entities", "words"])
+
+    rows = docs.select(F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    return rows.mapInArrow(scan, "text_hash long, entities array<long>, words array<long>").dropDuplicates(["text_hash"])
+
+
+def _entity(kind: str, value: str) -> str:
+    """One word for a value, however it is written."""
+    value = value.lower() if kind in ("email", "ip") else DIGITS.sub("", value)
+    return kind + re.sub("[^0-9a-z]", "é", value)
 
 
 def scan_documents(docs: DataFrame, marks: np.ndarray) -> DataFrame:
     """doc_id, ``text_hash``, ``spans`` of personal data and ``hits``, the words whose
-    mark is set, with their contexts and places."""
+    mark is set, with their places."""
     ship_python_code()
-    hit_type = pa.list_(pa.struct([("word", pa.int64()), ("context", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
+    hit_type = pa.list_(pa.struct([("word", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches):
@@ -156,16 +148,15 @@ def scan_documents(docs: DataFrame, marks: np.ndarray) -> DataFrame:
                 if len(found):
                     points = _points(words)
                     inside, _ = _within(words, points, spans)
-                    context = _contexts(words).view(np.int64)
                     for i in found[~inside[found]].tolist():
                         text = words.text[i]
                         base = points[words.first_byte[text]]
-                        hits[text].append({"word": words.hash[i].astype(np.int64), "context": context[i], "start": points[words.start[i]] - base, "end": points[words.end[i]] - base})
+                        hits[text].append({"word": words.hash[i].astype(np.int64), "start": points[words.start[i]] - base, "end": points[words.end[i]] - base})
             spans = [[{"kind": k, "start": a, "end": b} for k, a, b in own] for own in spans]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(spans, span_type), pa.array(hits, hit_type)], names=["doc_id", "text_hash", "spans", "hits"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
-    return rows.mapInArrow(scan, f"doc_id long, text_hash long, spans {SPANS}, hits array<struct<word: long, context: long, start: int, end: int>>")
+    return rows.mapInArrow(scan, f"doc_id long, text_hash long, spans {SPANS}, hits array<struct<word: long, start: int, end: int>>")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -176,15 +167,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Null and empty texts have none.  Repeated rows and null doc_ids stay, other columns
     are ignored.
     """
-    near = materialize(nearby_words(docs), "near-words").distinct()
-    entities = near.groupBy("entity").agg(F.count_distinct("mention").alias("n_entity"))
-    together = near.groupBy("entity", "word").agg(F.count_distinct("context").alias("n_both")).filter(F.col("n_both") >= LEAST_CONTEXTS)
-    # A word has at least the contexts it has near any entity, which rules out common words.
-    nearby = near.groupBy("word").agg(F.count_distinct("context").alias("n_word"))
-    n = F.lit(float(max(2, docs.count())))
+    texts = materialize(revealing_texts(docs), "revealing-texts")
+    entities = texts.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= LEAST_TEXTS)
+    entities = materialize(entities, "entities")
+    if entities.count() <= MAX_BROADCAST:
+        entities = F.broadcast(entities)
+    together = texts.select("words", F.explode("entities").alias("entity")).join(entities, "entity").select("entity", "n_entity", F.explode("words").alias("word"))
+    together = together.groupBy("entity", "n_entity", "word").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= LEAST_TEXTS)
+    # A word has at least the texts it shares with any entity, which rules out common words.
+    known = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_word")).filter(F.col("n_word") >= LEAST_TEXTS)
+    n = F.lit(float(max(2, docs.select(F.xxhash64("text")).distinct().count())))
     content = F.log(n / F.least("n_entity", n - 1))
     shared = F.log(F.col("n_both") * n / (F.col("n_word") * F.least("n_entity", n - 1)))
-    together = together.join(entities, "entity").join(nearby, "word").filter(shared / content >= GENERALISE).drop("n_word")
+    together = together.join(known, "word").filter(shared / content >= GENERALISE).drop("n_word")
     together = materialize(together, "revealing")
     marks = np.zeros(1 << MARK_BITS, bool)
     mark = F.shiftrightunsigned("word", 64 - MARK_BITS).cast("int")
@@ -192,7 +187,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     scanned = materialize(scan_documents(docs, marks), "personal-data")
     hits = scanned.select("doc_id", "text_hash", F.explode("hits").alias("hit")).select("doc_id", "text_hash", "hit.*")
-    often = hits.join(together.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count_distinct("context").alias("n_word"))
+    often = hits.join(together.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count_distinct("text_hash").alias("n_word"))
     told = together.join(often, "word").groupBy("word").agg(F.max(shared / content).alias("told")).filter(F.col("told") >= GENERALISE)
     kind = F.when(F.col("told") >= REMOVE, REMOVED).otherwise(GENERAL)
     clues = (hits.join(told, "word").select("doc_id", "text_hash", F.struct(kind.alias("kind"), "start", "end").alias("span"))
