@@ -259,7 +259,17 @@ def find_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that have a near duplicate with a smaller
-    doc_id in their group; rows without a doc_id stay."""
-    others = find_groups(docs).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near copies: that with the smallest doc_id.
+
+    Rows are told apart by their texts, so a doc_id with two different texts keeps both.
+    Texts without a word are copies of each other only under one doc_id.
+    """
+    text_hash = F.xxhash64("text")
+    groups = find_groups(docs.select(text_hash.alias("doc_id"), "text")).select(F.col("doc_id").alias("hash"), "class_id")
+    wordless = ~F.coalesce(F.col("text").rlike("[0-9A-Za-z]|[^\\x00-\\x7F]"), F.lit(False))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_doc"), F.col("hash").alias("_hash"))).alias("first")
+    rows = docs.select("doc_id", text_hash.alias("hash"), F.when(wordless, F.col("doc_id")).alias("own"))
+    texts = rows.groupBy("hash", "own").agg(F.min("doc_id").alias("doc_id"))
+    kept = texts.join(groups, "hash").groupBy("class_id", "own").agg(first).select("first._doc", "first._hash")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (text_hash == F.col("_hash"))
+    return docs.join(kept, same).dropDuplicates(["_doc", "_hash"]).select(docs.columns)

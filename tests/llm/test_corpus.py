@@ -75,7 +75,8 @@ def test_odd_rows(spark, scratch):
     assert record_digests(spark, f"{scratch}/odd-records").count() == 8
     groups = {r.doc_id: r.class_id for r in find_groups(rows).collect()}
     assert groups == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 4}
-    assert keep_one_of_each(rows).columns == rows.columns
+    alone = keep_one_of_each(rows)
+    assert alone.columns == rows.columns and sorted(r.doc_id for r in alone.collect()) == [1, 2, 3, 4, 5]
     judged = {r.doc_id: r for r in judge_documents(rows, labels(spark)).collect()}
     assert judged[1].n_words == 0 and judged[1].base_failed and judged[4].n_words == 80
     assert keep_good(rows, labels(spark).limit(0)).count() == 3
