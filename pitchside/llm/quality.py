@@ -69,17 +69,17 @@ def count_text(text: str | None) -> tuple[int, ...]:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and COUNTS of every whole text.  Repeated rows and null doc_ids stay,
+    """doc_id, ``text_hash`` and COUNTS of every whole text.  Repeated rows and null doc_ids stay,
     other columns are ignored."""
     ship_python_code()
 
     def count(batches):
         for batch in (x for whole in batches for x in slices(whole, "text")):
             columns = zip(*map(count_text, batch["text"].to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(x, pa.int64()) for x in columns)], names=["doc_id", *COUNTS])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], *(pa.array(x, pa.int64()) for x in columns)], names=["doc_id", "text_hash", *COUNTS])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(count, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    return rows.mapInArrow(count, "doc_id long, text_hash long, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
 def features() -> dict[str, Column]:
@@ -177,6 +177,6 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps; rows without a doc_id go."""
-    good = judge_documents(docs, labels).groupBy("doc_id").agg(F.min("kept").alias("_kept")).filter("_kept").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` that ``judge_documents`` keeps, each judged by its own text."""
+    good = judge_documents(docs, labels).filter("kept").select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
+    return docs.join(good, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")

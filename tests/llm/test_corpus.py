@@ -79,7 +79,7 @@ def test_odd_rows(spark, scratch):
     assert alone.columns == rows.columns and sorted(r.doc_id for r in alone.collect()) == [1, 2, 3, 4, 5]
     judged = {r.doc_id: r for r in judge_documents(rows, labels(spark)).collect()}
     assert judged[1].n_words == 0 and judged[1].base_failed and judged[4].n_words == 80
-    assert keep_good(rows, labels(spark).limit(0)).count() == 3
+    assert sorted(str(r.doc_id) for r in keep_good(rows, labels(spark).limit(0)).collect()) == ["4", "4", "6", "None"]
     assert {r.doc_id for r in find_passages(rows, items(spark)).collect()} == {4, 6}
     assert {r.doc_id for r in drop_contaminated(rows, items(spark)).collect()} == {None, 1, 2, 3, 5}
     assert find_personal_data(rows).count() == 8
