@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitchside.session import materialize
 
 #: Places among the tokens of a window that each mask looks at.
-MASKS = [(0, 1, 2, 4, 7), (0, 2, 5, 6, 7)]
+MASKS = [(0, 1, 2, 4, 5), (0, 3, 5, 6, 7), (1, 2, 3, 6, 7)]
 SPAN = 8
 #: A document is contaminated where at least SHARE of this many words in a row,
 #: or of the whole item if it is shorter, equal those of an item.
