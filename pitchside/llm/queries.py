@@ -12,6 +12,7 @@ from pitchside.llm.contamination import find_passages
 from pitchside.llm.licenses import find_licenses
 from pitchside.llm.near_duplicates import find_groups
 from pitchside.llm.packing import pack_documents
+from pitchside.llm.pivot_search import nearest_rows
 from pitchside.llm.privacy import KINDS, find_personal_data, span_text
 from pitchside.llm.quality import judge_documents
 from pitchside.llm.records import record_digests, write_records
@@ -93,3 +94,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to crawl each page's URL."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner products for every fiftieth vector."""
+    return nearest_rows(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
