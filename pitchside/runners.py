@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.config import APP_CONFIG, LEAGUES, SCRIPT_CONFIG, DraftConfig
 from pitchside.operators.teams import preset_targets
+from pitchside.plans import balance, coaches, late_signups
 from pitchside.plans import evaluations as E
 from pitchside.plans import registrations as R
 from pitchside.plans import reports as P
@@ -358,6 +359,26 @@ def sibling_team_splits(spark: SparkSession, folder: str) -> DataFrame:
     return P.sibling_team_splits(_draft(spark, folder))
 
 
+def late_signup_placement(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Players who signed up after the season's cutoff, placed on the teams drafted before it."""
+    return late_signups.late_signup_placement(load_folder(spark, folder), cutoff)
+
+
+def balanced_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """The draft after exchanges of players that even out the teams' mean ratings."""
+    return balance.balanced_teams(_draft(spark, folder))
+
+
+def head_coach_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """A head coach of its own for as many teams as possible."""
+    return coaches.head_coach_assignment(_draft(spark, folder))
+
+
+def coach_child_team_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Children of volunteers who are the only possible head coach of their team."""
+    return coaches.coach_child_team_check(_draft(spark, folder))
+
+
 __all__ = [
     "registration_latest",
     "parsed_birth_dates",
@@ -418,4 +439,8 @@ __all__ = [
     "near_name_links",
     "rating_estimate_for_unrated",
     "sibling_team_splits",
+    "late_signup_placement",
+    "balanced_teams",
+    "head_coach_assignment",
+    "coach_child_team_check",
 ]

@@ -1,8 +1,6 @@
 """Writing jobs: the draft run per scope, rerun stability, team folders and
 column utilities."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from pitchside.config import SCRIPT_CONFIG
@@ -11,7 +9,8 @@ from pitchside.sources.tables import load_folder
 from pitchside.plans.draft import build_draft
 from pitchside.plans.jobs import read_assignments, run_draft
 from pitchside.plans.reports import roster_export, team_summary_wide
-from pitchside.sources.split import write_team_rosters
+from pitchside.sources.published import read_published
+from pitchside.sources.split import read_split, write_team_rosters
 from tests.builders import golden
 
 
@@ -27,10 +26,10 @@ def test_run_draft_writes_scopes_and_reruns_identically(spark, data_dir, scratch
     run_draft(spark, *args, out, rejects)
     first = _ordered(read_assignments(spark, out).collect())
     scopes = {(r.club, r.season_year) for r in read_assignments(spark, out).collect()}
-    assert len(scopes) > 1 and all(os.path.isdir(f"{out}/club={c}/season_year={s}") for c, s in scopes)
+    assert len(scopes) > 1
     run_draft(spark, *args, out, rejects)
     assert _ordered(read_assignments(spark, out).collect()) == first
-    assert spark.read.parquet(rejects).count() > 0
+    assert read_published(spark, rejects).count() > 0
 
 
 def test_run_draft_replaces_only_selected_scopes(spark, data_dir, scratch):
@@ -51,7 +50,7 @@ def test_run_draft_replaces_only_selected_scopes(spark, data_dir, scratch):
 def test_team_folders_hold_roster_rows_in_order(spark, scratch):
     roster = roster_export(build_draft(golden(spark)))
     write_team_rosters(roster, f"{scratch}/teams")
-    back = spark.read.option("header", "true").csv(f"{scratch}/teams")
+    back = read_split(spark, f"{scratch}/teams")
     per = {(r.league, int(r.team)): r["count"] for r in back.groupBy("league", "team").count().collect()}
     want = {(r.league, r.team): r["count"] for r in roster.groupBy("league", "team").count().collect()}
     assert per == want
@@ -78,15 +77,13 @@ def test_run_reports_writes_every_output(spark, data_dir, scratch):
 
     inputs = load_folder(spark, f"{data_dir}/sf0.001")
     paths = run_reports(spark, inputs, f"{scratch}/out")
-    drafted = spark.read.parquet(paths["assignments"]).count()
+    drafted = read_published(spark, paths["assignments"]).count()
     assert drafted > 0
-    assert read_roster_csv(spark, paths["roster_csv"]).count() == drafted
-    from pitchside.sources.csv import CSV_OPTIONS
-
-    assert spark.read.options(**CSV_OPTIONS).csv(paths["teams"]).count() == drafted
-    teams = spark.read.parquet(paths["coaches"]).count()
-    assert spark.read.parquet(paths["team_balance"]).count() == 2 * teams
-    assert spark.read.parquet(paths["rejects"]).count() > 0
+    assert read_published(spark, paths["roster_csv"], lambda p: read_roster_csv(spark, p)).count() == drafted
+    assert read_split(spark, paths["teams"]).count() == drafted
+    teams = read_published(spark, paths["coaches"]).count()
+    assert read_published(spark, paths["team_balance"]).count() == 2 * teams
+    assert read_published(spark, paths["rejects"]).count() > 0
 
 
 def test_redraft_changed_scopes_converges_to_full_draft(spark, data_dir, scratch):
@@ -106,9 +103,7 @@ def test_redraft_changed_scopes_converges_to_full_draft(spark, data_dir, scratch
     assert _ordered(result.collect()) == _ordered(want.collect())
     again = redraft_changed_scopes(spark, full, out, state)
     assert _ordered(again.collect()) == _ordered(want.collect())
-    runs = spark.read.parquet(state)
-    assert runs.select("run").distinct().count() == 3
-    assert runs.where(F.col("run") == 3).count() == scope_fingerprints(full).count()
+    assert read_published(spark, state).exceptAll(scope_fingerprints(full)).isEmpty()
 
 
 def test_run_draft_with_the_script_preset_is_the_script_draft(spark, data_dir, scratch):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitchside.plans.draft import build_draft
 from pitchside.plans.reports import roster_export
 from pitchside.sources.csv import read_roster_csv, read_signup_csv, write_roster_csv
-from pitchside.sources.split import write_split_by_key
+from pitchside.sources.split import read_split, write_split_by_key
 from pitchside.sources.workbooks import read_evaluation_workbooks
 from pitchside.sources.tables import REGISTRATIONS
 from tests.builders import golden
@@ -69,13 +69,14 @@ def test_split_by_key(spark, scratch):
     ).withColumn("exported_at", F.lit(dt.datetime(2021, 1, 1))).withColumn("export_file", F.lit("f"))
     counts = {r.key_value: r.n_rows for r in write_split_by_key(df, "k", f"{scratch}/split").collect()}
     assert counts == {"a": 2, "x/y": 1, "b": 1}
-    back = spark.read.option("header", "true").csv(f"{scratch}/split")
+    back = read_split(spark, f"{scratch}/split")
     per = {r.key_value: r["count"] for r in back.groupBy("key_value").count().collect()}
     assert per == {"a": 2, "x/y": 1, "b": 1}
     assert "k" in back.columns
-    write_split_by_key(df.where(F.col("src_order") != 2), "k", f"{scratch}/split")
-    again = spark.read.option("header", "true").csv(f"{scratch}/split")
-    assert again.where(F.col("key_value") == "a").count() == 1
+    # Without its first row the group has another spelling, and one group is gone.
+    write_split_by_key(df.where(~F.col("src_order").isin(1, 6)), "k", f"{scratch}/split")
+    again = read_split(spark, f"{scratch}/split")
+    assert {(r.key_value, r.src_order) for r in again.collect()} == {("A", "2"), ("x/y", "5")}
 
 
 def _xlsx(sheets, shared):
@@ -160,12 +161,11 @@ def test_evaluations_from_workbooks(spark, scratch):
 
 
 def test_split_by_key_on_sign_ups(spark, data_dir, scratch):
-    from pitchside.sources.csv import CSV_OPTIONS
     from pitchside.sources.tables import load_folder
 
     regs = load_folder(spark, f"{data_dir}/odd").registrations
     counts = {r.key_value: r.n_rows for r in write_split_by_key(regs, "city", f"{scratch}/cities").collect()}
-    back = spark.read.options(**CSV_OPTIONS).csv(f"{scratch}/cities")
+    back = read_split(spark, f"{scratch}/cities")
     written = {r.key_value: r["count"] for r in back.groupBy("key_value").count().collect()}
     assert written == counts
     assert sum(counts.values()) == regs.where(F.col("city").isNotNull() & (F.col("city") != "")).count()
