@@ -5,8 +5,9 @@ whose components agree between two documents with a probability equal to their
 weighted Jaccard similarity, are cut into bands; documents that share a band are
 compared.  Documents with equal multisets are one from the start.
 
-Within a band's bucket every document is first compared with one other, the
-bucket's hub, and those outside the hub's group with a second one.  What then belongs together is known; only pairs that are still in
+Every document is first compared with one other, the smallest that it shares a bucket
+with.  In buckets that still hold different groups after that, all documents meet one
+more.  What then belongs together is known; only pairs that are still in
 different groups are compared after that, and only if the similarity asked for is
 still possible: by their sizes, by the shingles that each shares with any document at
 all, and because two similar documents share one of their rarest shingles.  So a
@@ -186,11 +187,21 @@ def rarest_shingles(lists: DataFrame) -> DataFrame:
     return short.select("doc_id", first(2 * SIMILARITY / (1 + SIMILARITY)).alias("few"), first(SIMILARITY).alias("more"))
 
 
+def _joined_so_far(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for the nodes of links (a, b): the smallest node within three
+    links.  That tells most groups apart from the rest, but not every one in full."""
+    both = links.union(links.select("b", "a")).toDF("node", "near").distinct()
+    least = both.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("component"))
+    for _ in range(2):
+        near = least.select(F.col("node").alias("near"), "component")
+        least = both.join(near, "near").groupBy("node").agg(F.least(F.min("component"), F.first("node")).alias("component"))
+    return least
+
+
 def _undecided(buckets: DataFrame, sizes: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents of those buckets that hold documents of different groups."""
-    members = materialize(
-        buckets.select("band", "doc_id").join(sizes, "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("band", "doc_id", "size", "common", F.coalesce("component", "doc_id").alias("component")), "members")
+    known = sizes.join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", "size", "common", F.coalesce("component", "doc_id").alias("component"))
+    members = materialize(buckets.select("band", "doc_id").join(known, "doc_id"), "members")
     mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
     return materialize(members.join(mixed, "band", "left_semi"), "members")
 
@@ -224,21 +235,19 @@ def find_groups(docs: DataFrame) -> DataFrame:
         "doc_id", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
     sizes = materialize(sizes.filter(F.col("common") >= SIMILARITY * F.col("size") - 1e-6), "sizes")
 
-    pairs = buckets.filter("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    pairs = buckets.filter("doc_id <> hub").groupBy(F.col("doc_id").alias("a")).agg(F.min("hub").alias("b"))
     pairs = (pairs.join(sizes.alias("x"), F.col("a") == F.col("x.doc_id")).join(sizes.alias("y"), F.col("b") == F.col("y.doc_id"))
              .filter(_possible("x", "y")).select("a", "b"))
     links = materialize(verify_pairs(pairs, lists), "links")
-    groups = connected_components(links)
 
-    # Near copies that differ too much from their first hubs meet one more in each bucket.
-    members = _undecided(buckets, sizes, groups)
-    others = members.groupBy("band").agg(F.min_by(F.struct("doc_id", "size", "common", "component"), F.xxhash64("band", "doc_id")).alias("hub")).select("band", "hub.*")
+    # Near copies that differ too much from their first partner meet one more in each bucket.
+    members = _undecided(buckets, sizes, _joined_so_far(links))
+    others = members.groupBy("band").agg(F.min_by(F.struct("doc_id", "size", "common", "component"), F.xxhash64("doc_id")).alias("hub")).select("band", "hub.*")
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & _possible("x", "y")
     pairs = members.alias("x").join(others.alias("y"), apart).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     links = materialize(links.union(verify_pairs(pairs, lists)), "links")
-    groups = connected_components(links)
 
-    members = _undecided(buckets, sizes, groups)
+    members = _undecided(buckets, sizes, _joined_so_far(links))
     rare = rarest_shingles(lists.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     bands = members.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
     members = materialize(members.join(rare, "doc_id").join(bands, "doc_id"), "members")
