@@ -2,8 +2,9 @@
 
 Spaced seeds are fixed masks over eight tokens in a row that look at five of them.
 A changed word spoils only the masks that look at it, so a passage with
-substitutions still shares a hash with the benchmark.  Around every hit the two texts
-are laid side by side and their equal words counted.
+substitutions still shares a hash with the benchmark.  Short items are cut into one
+part more than words may differ, so that one part stays whole and is found as it is.
+Around every hit the two texts are laid side by side and their equal words counted.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.llm.rows import whole_rows
 from pitchside.session import materialize
 
 #: Places among the tokens of a window that each mask looks at.
@@ -20,6 +22,8 @@ SPAN = 8
 #: or of the whole item if it is shorter, equal those of an item.
 PASSAGE = 13
 SHARE = 0.75
+#: Words of the shortest item that is searched for; fewer stand in any text.
+LEAST = 3
 #: Benchmark hashes that are broadcast, at most (some 50 MB); beyond, Spark shuffles.
 MAX_BROADCAST = 1_000_000
 
@@ -42,24 +46,50 @@ def _seeds(words: str) -> Column:
     return F.concat(*map(under, range(len(MASKS))))
 
 
+def _runs(words: str, size: int) -> Column:
+    """Hashes of every ``size`` words in a row, with their place."""
+    places = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.struct(_run(words, i, F.lit(size)).alias("seed"), i.alias("at")))
+
+
+def _run(words: str, start: Column, size: Column) -> Column:
+    """Hash of two or three words in a row."""
+    third = F.when(size > 2, F.get(F.col(words), start + 2))
+    return F.xxhash64(-size, F.get(F.col(words), start), F.get(F.col(words), start + 1), third)
+
+
+def _parts() -> tuple[Column, Column]:
+    """The first words of each part of a short ``item``, and how many words those are."""
+    size = F.size("item")
+    parts = size - F.ceil(SHARE * size).cast("int") + 1
+    run = F.floor(size / parts).cast("int")
+    start = lambda j: F.floor(j * size / parts).cast("int")
+    return F.transform(F.sequence(F.lit(0), parts - 1), lambda j: F.struct(_run("item", start(j), run).alias("seed"), start(j).alias("at"))), run
+
+
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row for each document and item that share a passage: doc_id, item_id,
     ``start`` (place of the passage's first word in the document), ``n_words`` and
     ``n_equal``.
 
-    Null and empty texts match nothing, and neither do items under eight words.
+    Null and empty texts match nothing, and neither do items under three words.
     Repeated rows count once, rows without a doc_id or item_id are left out, other
     columns are ignored.
     """
     items = items.select("item_id", tokens(F.col("text")).alias("item")).filter("item_id is not null and item is not null").distinct()
     items = materialize(items, "items")
-    seeds = items.select("item_id", F.explode(_seeds("item")).alias("s")).select("item_id", "s.seed", F.col("s.at").alias("item_at"))
+    parts, run = _parts()
+    short = items.filter(F.size("item").between(LEAST, PASSAGE))
+    runs = [r.run for r in short.select(run.alias("run")).distinct().collect()]  # two and three at most
+    seeds = items.select("item_id", F.explode(_seeds("item")).alias("s")).union(short.select("item_id", F.explode(parts).alias("s")))
+    seeds = seeds.select("item_id", "s.seed", F.col("s.at").alias("item_at"))
     seeds = materialize(seeds.groupBy("seed").agg(F.collect_set(F.struct("item_id", "item_at")).alias("from")), "seeds")
     if seeds.count() <= MAX_BROADCAST:
         seeds = F.broadcast(seeds)
 
     worded = docs.select("doc_id", tokens(F.col("text")).alias("words")).filter("doc_id is not null")
-    hits = (worded.select("doc_id", F.explode(_seeds("words")).alias("s")).select("doc_id", "s.seed", "s.at").join(seeds, "seed")
+    looked_up = F.concat(_seeds("words"), *[_runs("words", size) for size in runs])
+    hits = (worded.select("doc_id", F.explode(looked_up).alias("s")).select("doc_id", "s.seed", "s.at").join(seeds, "seed")
             .select("doc_id", "at", F.explode("from").alias("f"))
             .select("doc_id", "f.item_id", (F.col("at") - F.col("f.item_at")).alias("shift")).distinct())
     hits = materialize(hits, "hits")
@@ -82,5 +112,11 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that share a passage with an item."""
-    return docs.join(find_passages(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text shares a passage with an item.
+
+    Each row is judged by its own text, so a null or repeated doc_id makes no difference.
+    Rows without a text stay.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_passages(texts, items).select(F.col("doc_id").alias("text_hash")).distinct()
+    return whole_rows(docs).join(found, "text_hash", "left_anti").select("row.*")

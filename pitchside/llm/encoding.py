@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -113,10 +112,18 @@ class Encoder:
         return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
-    """One encoder for all tasks of a Python worker."""
-    return Encoder(path)
+    """One encoder for all tasks of a Python worker.
+
+    Each task brings this function along anew, so the encoder is kept in a module that
+    stays loaded.
+    """
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("_kept_encoders", {})
+    if path not in kept:
+        kept[path] = Encoder(path)
+    return kept[path]
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = 2_000_000):

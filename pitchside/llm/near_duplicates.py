@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.components import connected_components
 from pitchside.llm.encoding import slices
+from pitchside.llm.rows import judged
 from pitchside.llm.words import hash_words, mix, shingles
 from pitchside.session import materialize, ship_python_code
 
@@ -276,9 +277,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     text_hash = F.xxhash64("text")
     groups = find_groups(docs.select(text_hash.alias("doc_id"), "text")).select(F.col("doc_id").alias("hash"), "class_id")
     wordless = ~F.coalesce(F.col("text").rlike("[0-9A-Za-z]|[^\\x00-\\x7F]"), F.lit(False))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_doc"), F.col("hash").alias("_hash"))).alias("first")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("hash").alias("text_hash"))).alias("first")
     rows = docs.select("doc_id", text_hash.alias("hash"), F.when(wordless, F.col("doc_id")).alias("own"))
     texts = rows.groupBy("hash", "own").agg(F.min("doc_id").alias("doc_id"))
-    kept = texts.join(groups, "hash").groupBy("class_id", "own").agg(first).select("first._doc", "first._hash")
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (text_hash == F.col("_hash"))
-    return docs.join(kept, same).dropDuplicates(["_doc", "_hash"]).select(docs.columns)
+    kept = texts.join(groups, "hash").groupBy("class_id", "own").agg(first).select(F.col("first.id").cast("long").alias("id"), "first.text_hash")
+    return judged(docs, kept, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.encoding import slices
 from pitchside.llm.words import Words, hash_words
+from pitchside.llm.rows import judged
 from pitchside.session import materialize, ship_python_code
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -207,15 +208,14 @@ def redact(docs: DataFrame) -> DataFrame:
     by ``[word]`` and clues by nothing.  All rows and columns stay."""
     ship_python_code()
     spans = find_personal_data(docs).filter(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"]).select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
+        F.col("doc_id").alias("id"), "text_hash", "spans")
 
     @F.pandas_udf("string")
     def replace(texts, spans):
         return texts.combine(spans, lambda text, own: text if own is None else replace_spans(text, [(x["kind"], x["start"], x["end"]) for x in own]))
 
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(replace("text", "_spans"))
-    return joined.withColumn("text", clean).select(docs.columns)
+    clean = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(replace("row.text", "spans")).alias("text")
+    return judged(docs, spans, "left").select(*[clean if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def replace_spans(text: str, spans: list[tuple[str, int, int]]) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.encoding import slices
+from pitchside.llm.rows import judged
 from pitchside.session import materialize, ship_python_code
 
 SPACE = b" \t\n\v\f\r"
@@ -178,5 +179,5 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, each judged by its own text."""
-    good = judge_documents(docs, labels).filter("kept").select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
-    return docs.join(good, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
+    good = judge_documents(docs, labels).filter("kept").select(F.col("doc_id").alias("id"), "text_hash")
+    return judged(docs, good, "left_semi").select("row.*")

@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.encoding import encoder, slices
-from pitchside.session import ship_python_code
+from pitchside.session import materialize, ship_python_code
 
 MASK_DELTA = 0xA282EAD8
 #: Stands for a null doc_id in a file.
 NO_ID = -(1 << 63)
 INDEX = "file int, position long, size long, doc_id long, n_tokens long"
-RECORD = "file int, position long, doc_id long, n_tokens long, before long, ids binary"
+RECORD = "file int, position long, doc_id long, n_tokens long, start long, ids binary"
 READ_BYTES = 8 << 20
 
 
@@ -114,55 +114,52 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
     store, root = _store(folder)
     store.create_dir(root)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return docs.sparkSession.read.parquet(f"{folder}/index")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of a folder, one task per file, checksums verified.
 
-    ``ids`` holds little-endian unsigned 32-bit ids; ``before`` counts the ids
-    that stand before the record in its file.
+    ``ids`` holds little-endian unsigned 32-bit ids; ``start`` counts the ids of all
+    records before it.  Fails if a file is missing or holds other records than the
+    index says.
     """
     ship_python_code()
 
     def read(batches):
         store, root = _store(folder)
-        for number in (x for batch in batches for x in batch["id"].to_pylist()):
-            path = _file(root, number)
-            if not store.get_file_info(path).is_file:
-                continue
+        for number, records, tokens, start in (x.values() for batch in batches for x in batch.to_pylist()):
+            path, found, end = _file(root, number), 0, start + tokens
             with store.open_input_stream(path, buffer_size=1 << 20) as stream:
-                rows, position, before, held = [], 0, 0, 0
+                rows, position, held = [], 0, 0
                 while (payload := read_frame(stream)) is not None:
                     doc_id, ids = unpack(payload)
-                    rows.append((number, position, doc_id, len(ids) // 4, before, ids))
-                    position, before, held = position + len(payload) + 16, before + len(ids) // 4, held + len(ids)
+                    rows.append((number, position, doc_id, len(ids) // 4, start, ids))
+                    position, start, held, found = position + len(payload) + 16, start + len(ids) // 4, held + len(ids), found + 1
                     if held > READ_BYTES:
                         yield _records(rows)
                         rows, held = [], 0
                 if rows:
                     yield _records(rows)
+            if (found, start) != (records, end):
+                raise ValueError(f"damaged: {path} holds {found} records of {records}")
 
-    files = (spark.read.parquet(f"{folder}/index").agg(F.max("file")).first()[0] or 0) + 1
-    return spark.range(0, files, 1, files).mapInArrow(read, RECORD)
+    files = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.count("*").alias("records"), F.sum("n_tokens").alias("tokens"))
+    # One row per file, so this window stays small.
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = materialize(files.withColumn("start", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))), "record-files")
+    return files.repartitionByRange(max(files.count(), 1), "file").mapInArrow(read, RECORD)
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (pa.int32(), *[pa.int64()] * 4, pa.binary())
     return pa.RecordBatch.from_arrays(
         [pa.array(x, t) for x, t in zip(zip(*rows), kinds)],
-        names=["file", "position", "doc_id", "n_tokens", "before", "ids"])
+        names=["file", "position", "doc_id", "n_tokens", "start", "ids"])
 
 
 def record_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per record: doc_id, ``start`` (ids of all records before it), ``n_tokens``
     and the CRC-32 of its ids as unsigned 32-bit integers."""
-    files = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.sum("n_tokens").alias("held"))
-    # One row per file, so this window stays small.
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("file", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("earlier"))
-    return (read_records(spark, folder)
-            .select("file", "doc_id", "before", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-            .join(files, "file")
-            .select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"))
+    return read_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

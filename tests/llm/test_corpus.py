@@ -4,6 +4,8 @@ numbers are made up for the tests."""
 import itertools
 import os
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -26,7 +28,7 @@ from pitchside.llm.url_rules import judge_urls
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Extra columns carry names that the operators use themselves.
-DOCS = "doc_id long, text string, size int, shard string, score double, band long, length int, spans string"
+DOCS = "doc_id long, text string, size int, id string, score double, band long, length int, text_hash string, shard string, spans string"
 
 
 def words(n, seed):
@@ -35,7 +37,7 @@ def words(n, seed):
 
 
 def docs(spark, *rows):
-    return spark.createDataFrame([(*r, 1, "x", 0.5, 7, 3, "y") for r in rows], DOCS)
+    return spark.createDataFrame([(*r, 1, "x", 0.5, 7, 3, "y", "z", "s") for r in rows], DOCS)
 
 
 def odd(spark):
@@ -81,7 +83,7 @@ def test_odd_rows(spark, scratch):
     assert judged[1].n_words == 0 and judged[1].base_failed and judged[4].n_words == 80
     assert sorted(str(r.doc_id) for r in keep_good(rows, labels(spark).limit(0)).collect()) == ["4", "4", "6", "None"]
     assert {r.doc_id for r in find_passages(rows, items(spark)).collect()} == {4, 6}
-    assert {r.doc_id for r in drop_contaminated(rows, items(spark)).collect()} == {None, 1, 2, 3, 5}
+    assert {r.doc_id for r in drop_contaminated(rows, items(spark)).collect()} == {1, 2, 3, 5}
     assert find_personal_data(rows).count() == 8
     assert redact(rows).exceptAll(rows).count() == 0
     assert score_toxicity(rows, labels(spark)).filter("score between 0 and 1").count() == 8
@@ -127,6 +129,32 @@ def test_records_round_trip_and_damage(spark, scratch):
         read_records(spark, folder).collect()
 
 
+def test_lost_or_cut_record_files_stop_the_read(spark, scratch):
+    folder = f"{scratch}/records"
+    write_records(docs(spark, *((i, "one two") for i in range(400))), folder, TOKENIZER, 2)
+    assert sorted((r.doc_id, r.start) for r in record_digests(spark, folder).collect()) == [(i, 3 * i) for i in range(400)]
+    name = sorted(x for x in os.listdir(folder) if x.endswith(".records"))[-1]
+    size = os.path.getsize(f"{folder}/{name}")
+    records = spark.read.parquet(f"{folder}/index").agg(F.max(F.struct("file", "position"))).first()[0].position
+    assert 0 < records < size
+    for end in (records, 0):  # deliberately cut after a whole record
+        os.truncate(f"{folder}/{name}", end)
+        with pytest.raises(Exception, match="damaged"):
+            read_records(spark, folder).collect()
+
+
+def test_encoder_reaches_workers_without_the_library(tmp_path):
+    from pyspark import cloudpickle
+
+    from pitchside.llm.encoding import encoder
+    from pitchside.session import ship_python_code
+
+    ship_python_code()
+    (tmp_path / "task").write_bytes(cloudpickle.dumps(lambda: encoder(TOKENIZER) is encoder(TOKENIZER)))
+    code = "import pickle; assert pickle.load(open('task', 'rb'))()"
+    subprocess.run([sys.executable, "-c", code], cwd=tmp_path, check=True, env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"})
+
+
 def test_plan_is_close_to_the_best_possible():
     lengths, counts = np.unique(np.random.default_rng(1).integers(1, 101, 5000), return_counts=True)
     histogram = dict(zip(lengths.tolist(), counts.tolist()))
