@@ -9,16 +9,12 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for.  Adaptive execution re-plans joins from
 # measured sizes (broadcasting small sides), coalesces small shuffle partitions
 # and splits skewed join partitions.
-# The per-registration streaming state holds one entry per sign-up, so it is
-# kept in RocksDB rather than on the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -63,7 +59,7 @@ def materialize(df, name: str):
 def ship_python_code(*packages) -> None:
     """Send this library's Python code to Python workers by value.
 
-    Functions handed to ``mapInPandas`` or ``applyInPandasWithState`` are
+    Functions handed to ``mapInPandas`` or ``mapInArrow`` are
     pickled on the driver; by value, executors need no installed copy of the
     package.
     """

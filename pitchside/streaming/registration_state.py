@@ -1,109 +1,38 @@
 """Per-registration state over the export stream, with retractions.
 
 Each sign-up can arrive many times: edited versions, re-loaded exports, late
-exports.  A stateful operator (``applyInPandasWithState``, keyed by
-registration_id) keeps, per registration, its current version (greatest
-updated_at, exported_at, src_order) and the smallest registered_at and
-exported_at seen.  Whenever a registration changes, it emits the old
-snapshot with sign -1 and the new one with sign +1, so downstream sums move a
-registration out of its former league or day and into the new one.
-
-The signed changes are summed per micro-batch and appended to change logs
-(one folder per batch, replaced on retry).  Reading a log sums its batches:
-
-* league changes      -> live placeable players per (club, season_year, league)
-* day changes         -> sign-ups per (club, season_year, registration day)
-* snapshots           -> per-registration first export and registration time
-
-Spark keeps the operator state in the checkpoint; a restart resumes from the
-last committed batch without recounting.
+exports.  The state holds, per registration, its current version (greatest
+updated_at, exported_at, src_order) and the smallest registered_at and exported_at
+seen.  Each micro-batch first reduces its rows to one per registration, joins the
+state of just those, and keeps what changed:
+
+* registrations    -> the new state of every changed registration and, in ``old``,
+                      its former one
+* league changes   -> live placeable players per (club, season_year, league)
+* day changes      -> sign-ups per (club, season_year, registration day)
+
+A change takes the former state out of its league and day and puts the new one in.
+All three are logs with one folder per batch.  A batch only reads the state of
+earlier batches and replaces its own folders, so one that is repeated after a stop
+gives the same result, and sums over a log count every sign-up once.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitchside.config import APP_CONFIG, DraftConfig
-from pitchside.operators.overrides import latest_overrides
 from pitchside.functions.dates import parse_birth_date, season_as_of
 from pitchside.functions.leagues import bracket, league
 from pitchside.functions.text import player_key
-from pitchside.session import ship_python_code
+from pitchside.operators.overrides import latest_overrides
+from pitchside.operators.versions import VERSION_ORDER
 from pitchside.sources.tables import REGISTRATIONS
 from pitchside.streaming.sinks import BATCH_COLUMN, compact, read_batches, write_batch
 
-LATE_AFTER = _dt.timedelta(days=7)
-
-_STATE = T.StructType(
-    [
-        T.StructField("upd", T.LongType()),
-        T.StructField("exp", T.LongType()),
-        T.StructField("src", T.LongType()),
-        T.StructField("file", T.StringType()),
-        T.StructField("club", T.StringType()),
-        T.StructField("season_year", T.IntegerType()),
-        T.StructField("league", T.StringType()),
-        T.StructField("min_reg", T.LongType()),
-        T.StructField("min_exp", T.LongType()),
-    ]
-)
-
-_CHANGES = T.StructType(
-    [
-        T.StructField("registration_id", T.LongType()),
-        T.StructField("sign", T.IntegerType()),
-        T.StructField("club", T.StringType()),
-        T.StructField("season_year", T.IntegerType()),
-        T.StructField("league", T.StringType()),
-        T.StructField("registered_us", T.LongType()),
-        T.StructField("first_exported_us", T.LongType()),
-    ]
-)
-
-_EPOCH = pd.Timestamp("1970-01-01")
-
-
-def _micros(ts) -> int:
-    return int((pd.Timestamp(ts) - _EPOCH) // pd.Timedelta(microseconds=1))
-
-
-def _track(key, batches, state):
-    """Fold new rows of one registration into its state; emit -old/+new."""
-    old = state.get if state.exists else None
-    best = None if old is None else (old[0], old[1], old[2], old[3])
-    cur = None if old is None else list(old)
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            version = (_micros(row.updated_at), _micros(row.exported_at), int(row.src_order),
-                       row.export_file)
-            reg, exp = _micros(row.registered_at), _micros(row.exported_at)
-            if cur is None:
-                cur = [*version, row.club, int(row.season_year), row.league, reg, exp]
-                best = version
-                continue
-            if version > best:
-                best = version
-                cur[0:7] = [*version, row.club, int(row.season_year), row.league]
-            cur[7] = min(cur[7], reg)
-            cur[8] = min(cur[8], exp)
-    if cur is None:
-        return
-    new = tuple(cur)
-    if old is not None and tuple(old) == new:
-        return
-    state.update(new)
-    rid = int(key[0])
-    out = []
-    if old is not None:
-        out.append((rid, -1, old[4], old[5], old[6], old[7], old[8]))
-    out.append((rid, 1, new[4], new[5], new[6], new[7], new[8]))
-    yield pd.DataFrame(out, columns=_CHANGES.fieldNames(), dtype=object)
+LATE_AFTER = "7 days"
+STATE = ("version", "club", "season_year", "league", "registered_at", "first_exported_at")
 
 
 def placeable_league(rows: DataFrame, overrides: DataFrame, cfg: DraftConfig = APP_CONFIG):
@@ -119,10 +48,29 @@ def placeable_league(rows: DataFrame, overrides: DataFrame, cfg: DraftConfig = A
     return joined.withColumn("league", F.when(F.col("born").isNotNull(), placed))
 
 
-def _ts(col: str):
-    """Microseconds since 1970-01-01 as a wall-clock timestamp (no time zone)."""
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    return F.timestamp_add("MICROSECOND", F.col(col), epoch)
+def changed_registrations(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The registrations that ``rows`` change: their new state and, in ``old``, that of
+    ``known`` (null for new ones).  Repeated and outdated rows change nothing."""
+    version = F.struct(*VERSION_ORDER)
+    place = F.struct(version.alias("version"), "club", "season_year", "league")
+    fresh = rows.groupBy("registration_id").agg(
+        F.max_by(place, version).alias("now"), F.min("registered_at").alias("registered_at"), F.min("exported_at").alias("first_exported_at"))
+    fresh = fresh.select("registration_id", F.struct("now.*", "registered_at", "first_exported_at").alias("new"))
+    if known is None:
+        return fresh.select("registration_id", "new.*", F.lit(None).cast(fresh.schema["new"].dataType).alias("old"))
+    touched = known.join(fresh.select("registration_id"), "registration_id", "left_semi")
+    old = touched.groupBy("registration_id").agg(F.max_by(F.struct(*STATE), BATCH_COLUMN).alias("old"))
+    latest = F.when(F.col("old").isNull() | (F.col("new.version") > F.col("old.version")), F.col("new")).otherwise(F.col("old"))
+    merged = fresh.join(old, "registration_id", "left").select(
+        "registration_id", "old", latest.alias("latest"),
+        *[F.least(f"new.{c}", f"old.{c}").alias(c) for c in ("registered_at", "first_exported_at")])
+    state = F.struct("latest.version", "latest.club", "latest.season_year", "latest.league", "registered_at", "first_exported_at")
+    merged = merged.select("registration_id", state.alias("state"), "old")
+    return merged.where(~F.col("state").eqNullSafe(F.col("old"))).select("registration_id", "state.*", "old")
+
+
+def _late() -> F.Column:
+    return F.col("first_exported_at") > F.col("registered_at") + F.expr(f"INTERVAL {LATE_AFTER}")
 
 
 def track_registrations(
@@ -134,29 +82,21 @@ def track_registrations(
     cfg: DraftConfig = APP_CONFIG,
     max_files_per_trigger: int = 8,
 ) -> None:
-    """Process every export now in ``landing`` into the change logs under ``out``."""
-    ship_python_code()
+    """Process every export now in ``landing`` into the logs under ``out``."""
     stream = (
         spark.readStream.schema(REGISTRATIONS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing)
     )
-    rows = placeable_league(stream, overrides, cfg).select(
-        "registration_id", "updated_at", "exported_at", "src_order", "export_file", "club",
-        "season_year", "league", "registered_at",
-    )
-    changes = rows.groupBy("registration_id").applyInPandasWithState(
-        _track, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        signed = batch.withColumn("registered_at", _ts("registered_us")).withColumn(
-            "first_exported_at", _ts("first_exported_us")
-        ).withColumn(
-            "late",
-            (F.col("first_exported_us") - F.col("registered_us"))
-            > F.lit(int(LATE_AFTER / _dt.timedelta(microseconds=1))),
-        )
+    registrations = f"{out}/registrations"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        known = read_batches(session, registrations, before=batch_id)
+        write_batch(changed_registrations(placeable_league(batch, overrides, cfg), known), registrations, batch_id)
+        changed = session.read.parquet(f"{registrations}/{BATCH_COLUMN}={batch_id}")
+        old = changed.where("old is not null").select(F.lit(-1).alias("sign"), "old.*")
+        signed = changed.select(F.lit(1).alias("sign"), *STATE).union(old)
         write_batch(
             signed.where(F.col("league").isNotNull())
             .groupBy("club", "season_year", "league")
@@ -167,24 +107,14 @@ def track_registrations(
         write_batch(
             signed.groupBy("club", "season_year", F.to_date("registered_at").alias("day")).agg(
                 F.sum("sign").cast("long").alias("new_registrations"),
-                F.sum(F.when(F.col("late"), F.col("sign")).otherwise(0))
-                .cast("long")
-                .alias("late_registrations"),
+                F.sum(F.when(_late(), F.col("sign")).otherwise(0)).cast("long").alias("late_registrations"),
             ),
             f"{out}/day_changes",
             batch_id,
         )
-        write_batch(
-            signed.where(F.col("sign") == 1).select(
-                "registration_id", "club", "season_year", "registered_at", "first_exported_at",
-                "late",
-            ),
-            f"{out}/snapshots",
-            batch_id,
-        )
 
     query = (
-        changes.writeStream.foreachBatch(sink)
+        stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -207,23 +137,23 @@ def registration_daily_counts(spark: SparkSession, out: str) -> DataFrame:
     return sums.where(F.col("new_registrations") > 0)
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """The last state of every registration, with the batch that it is from."""
+    last = F.max_by(F.struct(*STATE, BATCH_COLUMN), BATCH_COLUMN).alias("s")
+    return rows.groupBy("registration_id").agg(last).select("registration_id", "s.*")
+
+
 def late_registration_arrivals(spark: SparkSession, out: str) -> DataFrame:
-    snaps = read_batches(spark, f"{out}/snapshots")
-    latest = snaps.groupBy("registration_id").agg(
-        F.max_by(
-            F.struct("club", "season_year", "registered_at", "first_exported_at", "late"), "batch"
-        ).alias("s")
-    ).select("registration_id", "s.*")
     micros = F.timestamp_diff("MICROSECOND", F.col("registered_at"), F.col("first_exported_at"))
     delay = F.floor(micros / F.lit(86_400_000_000)).cast("int")
-    return latest.where(F.col("late")).select(
+    return _latest(read_batches(spark, f"{out}/registrations")).where(_late()).select(
         "registration_id", "club", "season_year", "registered_at", "first_exported_at",
         delay.alias("delay_days"),
     )
 
 
 def compact_logs(spark: SparkSession, out: str) -> None:
-    """Fold the three change logs so readers skip the batches folded so far."""
+    """Fold the three logs so that readers and later batches skip the batches folded so far."""
     compact(
         spark,
         f"{out}/league_changes",
@@ -240,14 +170,4 @@ def compact_logs(spark: SparkSession, out: str) -> None:
             F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
         ),
     )
-    compact(
-        spark,
-        f"{out}/snapshots",
-        lambda rows: rows.groupBy("registration_id").agg(
-            F.max_by(
-                F.struct("club", "season_year", "registered_at", "first_exported_at", "late"),
-                BATCH_COLUMN,
-            ).alias("s"),
-            F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
-        ).select("registration_id", "s.*", BATCH_COLUMN),
-    )
+    compact(spark, f"{out}/registrations", _latest)

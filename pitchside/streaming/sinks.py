@@ -33,16 +33,22 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Every change row of the log, each with its batch number; rows already
-    folded into the newest compaction come from the compaction."""
-    batches = spark.read.parquet(path)
+    folded into the newest compaction come from the compaction.
+
+    With ``before``, only rows of earlier batches, or None if there are none."""
+    batches = spark.read.parquet(path) if before is None else _try_read(spark, path)
+    if before is not None:
+        if batches is None:
+            return None
+        batches = batches.where(F.col(BATCH_COLUMN) < before)
     compacted = _try_read(spark, f"{path}_compacted")
     if compacted is None:
         return batches
     upto = compacted.agg(F.max(UPTO_COLUMN)).first()[0]
     newest = compacted.where(F.col(UPTO_COLUMN) == upto).drop(UPTO_COLUMN)
-    return newest.unionByName(batches.where(F.col(BATCH_COLUMN) > upto))
+    return newest.unionByName(batches.where(F.col(BATCH_COLUMN) > upto), allowMissingColumns=True)
 
 
 def compact(

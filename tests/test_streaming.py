@@ -3,6 +3,9 @@ edited sign-ups.  All rows are made up for the tests."""
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from pitchside.sources.tables import BIRTH_YEAR_OVERRIDES, REGISTRATIONS
 from pitchside.streaming import ingest, registration_state
 from tests.builders import registration
@@ -26,21 +29,48 @@ def test_ingest_loads_each_row_once_across_restarts(spark, scratch):
     assert sorted(r.registration_id for r in got.collect()) == [1001, 1002]
 
 
-import pytest
+def test_no_python_in_the_merge(spark):
+    rows = spark.createDataFrame([registration(1, "Ann", "Lee", "F", "3/7/2012")], REGISTRATIONS).withColumn("league", F.lit("x"))
+    first = registration_state.changed_registrations(rows, None).drop("old").withColumn("batch", F.lit(0))
+    again = registration_state.changed_registrations(rows, first)
+    assert again.isEmpty()
+    plan = again._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+def test_a_repeated_batch_counts_once(spark, scratch):
+    """The second batch stops after its first log and is run again."""
+    overrides = spark.createDataFrame([], BIRTH_YEAR_OVERRIDES)
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    track = lambda: registration_state.track_registrations(spark, f"{landing}/*", overrides, out, ckpt)
+    _land(spark, [registration(i, f"P{i}", "Lee", "F", "3/7/2012") for i in range(3)], f"{landing}/w1")
+    track()
+    moved = dict(updated_at=dt.datetime(2021, 7, 20), exported_at=dt.datetime(2021, 8, 9, 6))
+    _land(spark, [registration(i, f"P{i}", "Lee", "M", "3/7/2012", **moved) for i in range(1, 5)], f"{landing}/w2")
+    write, done = registration_state.write_batch, []
 
-@pytest.mark.parametrize("provider,compacted", [(None, False), (ROCKSDB, False), (None, True)])
-def test_live_counts_retract_moved_registrations(spark, scratch, provider, compacted):
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if provider:
-        spark.conf.set(key, provider)
+    def stops(df, path, batch_id):
+        write(df, path, batch_id)
+        done.append(path)
+        if len(done) == 1:
+            raise RuntimeError("stopped")
+
+    registration_state.write_batch = stops
     try:
-        _check_retractions(spark, scratch, compacted)
+        with pytest.raises(Exception, match="stopped"):
+            track()
+        track()
     finally:
-        if provider:
-            spark.conf.unset(key)
+        registration_state.write_batch = write
+    assert len(done) == 4
+    counts = {r.league: r.players for r in registration_state.live_league_counts(spark, out).collect()}
+    assert counts == {"Girls_10U": 1, "Boys_10U": 4}
+    assert sum(r.new_registrations for r in registration_state.registration_daily_counts(spark, out).collect()) == 5
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_live_counts_retract_moved_registrations(spark, scratch, compacted):
+    _check_retractions(spark, scratch, compacted)
 
 
 def _check_retractions(spark, scratch, compacted=False):
