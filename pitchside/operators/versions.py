@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 VERSION_ORDER = ("updated_at", "exported_at", "src_order", "export_file")
 
 
-def current_registrations(regs: DataFrame) -> DataFrame:
-    """One row per registration_id: the version with the greatest updated_at,
+def current_registrations(regs: DataFrame, keys: tuple[str, ...] = ("registration_id",)) -> DataFrame:
+    """One row per registration_id, or whatever ``keys`` name: the version with the greatest updated_at,
     then exported_at, then src_order.  Whole-row repeats count once.
 
     Rows are hash-partitioned by registration_id and each partition is sorted
@@ -17,7 +17,7 @@ def current_registrations(regs: DataFrame) -> DataFrame:
     partition is hot.  (A sort-based ``max_by`` aggregate would sort every
     scan task's rows before the shuffle for little reduction.)
     """
-    newest_first = Window.partitionBy("registration_id").orderBy(
+    newest_first = Window.partitionBy(*keys).orderBy(
         *[F.col(c).desc_nulls_last() for c in VERSION_ORDER]
     )
     return (

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.config import BRACKETS, COED_LEAGUES, LEAGUES, NO_COACH
+from pitchside.config import BRACKETS, COED_LEAGUES, LEAGUES, NO_COACH, SCRIPT
 from pitchside.functions.leagues import bracket_order, league_bracket, league_prefix
 from pitchside.functions.numbers import micro_units, round_half_even_ratio
 from pitchside.functions.text import trim_ws
 from pitchside.operators.ranking import rank_within
-from pitchside.operators.teams import LEAGUE_KEY, SCOPE
+from pitchside.operators.teams import LEAGUE_KEY, SCOPE, deal_teams, league_goals, preset_targets
 from pitchside.plans.draft import DRAFT_TEAMS_COLUMNS, Draft
 
 TEAM_KEY = (*LEAGUE_KEY, "team")
@@ -384,6 +385,21 @@ def team_balance_report(d: Draft) -> DataFrame:
     )
 
 
+def team_rating_spread_by_preset(d: Draft, league_targets: DataFrame, other: str = SCRIPT) -> DataFrame:
+    """How far apart the best and worst team mean ratings of each league are, in this
+    draft and in one that deals the same players by the ``other`` preset's team sizes."""
+    goals = league_goals(d.goals.select(*LEAGUE_KEY, "n"), preset_targets(league_targets, other))
+    dealt = deal_teams(d.prepared, goals, d.cfg.single_task_limit)
+
+    def spread(draft: Draft, name: str) -> DataFrame:
+        return _means_of(team_stats(draft)).groupBy(*LEAGUE_KEY).agg(
+            F.count("*").alias(f"teams_{name}"), F.round(F.max("rating") - F.min("rating"), 1).alias(f"spread_{name}"))
+
+    both = spread(d, d.cfg.preset).join(spread(replace(d, teams=dealt, goals=goals), other), list(LEAGUE_KEY))
+    change = F.round(F.col(f"spread_{other}") - F.col(f"spread_{d.cfg.preset}"), 1).alias("spread_difference")
+    return both.select(*LEAGUE_KEY, f"teams_{d.cfg.preset}", f"teams_{other}", f"spread_{d.cfg.preset}", f"spread_{other}", change)
+
+
 def team_contact_lists(d: Draft) -> DataFrame:
     email = F.lower(trim_ws(F.col("account_email")))
     return d.teams.groupBy(*TEAM_KEY).agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.config import APP_CONFIG, LEAGUES, SCRIPT_CONFIG, DraftConfig
 from pitchside.operators.teams import preset_targets
-from pitchside.plans import balance, coaches, late_signups
+from pitchside.plans import balance, coaches, fairness, history, late_signups, season
 from pitchside.plans import evaluations as E
 from pitchside.plans import registrations as R
 from pitchside.plans import reports as P
@@ -379,6 +379,42 @@ def coach_child_team_check(spark: SparkSession, folder: str) -> DataFrame:
     return coaches.coach_child_team_check(_draft(spark, folder))
 
 
+def player_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sign-up with the child it belongs to across seasons and clubs, and its rating."""
+    return history.player_history(load_folder(spark, folder))
+
+
+def signup_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Players and teams to expect per league, from the sign-ups known in early summer."""
+    return history.signup_forecast(load_folder(spark, folder))
+
+
+def team_practice_days(spark: SparkSession, folder: str) -> DataFrame:
+    """How many players each weekday's practice would miss, per team."""
+    return season.team_practice_days(_draft(spark, folder))
+
+
+def practice_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """A practice day for every team within the club's places."""
+    return season.practice_schedule(_draft(spark, folder))
+
+
+def match_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """The season's games between the teams of each league."""
+    return season.match_schedule(_draft(spark, folder))
+
+
+def fair_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings corrected for how strict or lenient their evaluator is."""
+    return fairness.fair_ratings(load_folder(spark, folder).evaluations)
+
+
+def team_rating_spread_by_preset(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of team mean ratings per league under the app's and the script's team sizes."""
+    inputs = load_folder(spark, folder)
+    return P.team_rating_spread_by_preset(build_draft(inputs), inputs.league_targets)
+
+
 __all__ = [
     "registration_latest",
     "parsed_birth_dates",
@@ -443,4 +479,11 @@ __all__ = [
     "balanced_teams",
     "head_coach_assignment",
     "coach_child_team_check",
+    "player_history",
+    "signup_forecast",
+    "team_practice_days",
+    "practice_schedule",
+    "match_schedule",
+    "fair_ratings",
+    "team_rating_spread_by_preset",
 ]
