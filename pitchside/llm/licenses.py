@@ -129,15 +129,20 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None)
         n = high - low
         entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
         at, template, step = np.repeat(at, n), owner[entry], order[entry]
-        by = np.lexsort((at, template))
-        at, template, step = at[by], template[by], step[by]
-        # One occurrence: the template's shingles in their order, close together.
-        cut = (np.diff(template) != 0) | (text[at[1:]] != text[at[:-1]]) | (np.diff(at) > size[template[1:]]) | (np.diff(step) <= 0)
-        first = np.flatnonzero(np.concatenate([[True], cut])) if len(at) else at
-        n = np.diff(np.append(first, len(at)))
+        # One occurrence: shingles that would have its template start at about the same word.
+        # A phrase quoted elsewhere points to another start and neither adds nor cuts.
+        start = at - step
+        by = np.lexsort((start, template, text[at]))
+        at, template, step, start = at[by], template[by], step[by], start[by]
+        cut = (np.diff(template) != 0) | (np.diff(text[at]) != 0) | (np.diff(start) > size[template[1:]] / 4)
+        new = np.concatenate([[True], cut]) if len(at) else np.zeros(0, bool)
+        first, occurrence = np.flatnonzero(new), np.cumsum(new) - 1
+        different = np.unique(np.stack([occurrence, step]), axis=1)[0]
+        n = np.bincount(different, minlength=len(first))
         whole = n >= least[template[first]]
-        first, n = first[whole], n[whole]
-        return zip(text[at[first]].tolist(), template[first].tolist(), at[first].tolist(), at[first + n - 1].tolist(), n.tolist())
+        low, high = (f.reduceat(at, first)[whole] if len(at) else at for f in (np.minimum, np.maximum))
+        first = first[whole]
+        return zip(text[at[first]].tolist(), template[first].tolist(), low.tolist(), high.tolist(), n[whole].tolist())
 
     def scan(batches):
         for batch in (x for whole in batches for x in slices(whole, "text")):
