@@ -74,6 +74,23 @@ def mine_rules(examples: DataFrame) -> DataFrame:
             .filter(~F.col("needless")).select("combination", "verdict", "confidence", "support", "rarest.key"))
 
 
+def merge_tokens(urls: DataFrame, examples: DataFrame) -> DataFrame:
+    """``urls`` with one token for all that always stand together in ``examples``.
+
+    Mining looks at every subset of the tokens that URLs share, and these would double
+    it each.  A rule with such a token holds for a URL with any of them, as the rules
+    with each one would.
+    """
+    where = F.xxhash64("tokens").cast("decimal(20,0)"), F.hash("tokens").cast("long")
+    places = examples.select(F.explode("tokens").alias("token"), *[x.alias(f"at{i}") for i, x in enumerate(where)])
+    places = places.groupBy("token").agg(F.count("*").alias("n"), F.sum("at0").alias("at0"), F.sum("at1").alias("at1"))
+    alike = places.groupBy("n", "at0", "at1").agg(F.min("token").alias("first"), F.count("*").alias("tokens")).filter("tokens > 1").drop("tokens")
+    first = materialize(places.join(alike, ["n", "at0", "at1"]).select("token", "first"), "url-tokens")
+    each = urls.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(first, "token", "left")
+    merged = each.groupBy("tokens").agg(F.array_sort(F.collect_set(F.coalesce("first", "token"))).alias("merged"))
+    return urls.join(merged, "tokens", "left").withColumn("tokens", F.coalesce("merged", "tokens")).drop("merged")
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = ALLOW) -> DataFrame:
     """page_id, host, path, ``rule`` (null where none fits) and ``verdict``.
 
@@ -86,6 +103,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = ALLOW) ->
     rule, ruled = first_rule(F.col("host"), F.col("path"), rules)
     parsed = parsed.select("page_id", "host", "path", rule.alias("rule"), ruled.alias("ruled"), url_tokens(F.col("host"), F.col("path"), F.col("url")).alias("tokens"))
     parsed = materialize(parsed, "urls")
+    parsed = materialize(merge_tokens(parsed, parsed.filter("rule is not null")), "urls")
     mined = materialize(mine_rules(parsed.filter("rule is not null").select("tokens", F.col("ruled").alias("verdict"))), "url-rules")
 
     # An inverted index: combinations are looked up by their rarest token.

@@ -282,3 +282,13 @@ def test_url_rules(spark):
     more = spark.createDataFrame([*many, (200, "http://spam.com/1"), (201, "http://good.com/1")], "page_id long, url string")
     got = {r.page_id: r.verdict for r in judge_urls(more, rules).collect()}
     assert got[200] == "block" and got[201] == "allow"
+
+
+def test_urls_with_many_shared_parameters(spark):
+    """Forty parameters that always come together: a rule needs only one of them."""
+    names = "&".join(f"p{i}=1" for i in range(40))
+    rows = [(i, f"http://{'a.net' if i % 2 else 'b.org'}/{'x' if i % 2 else 'y'}?{names if i % 2 else ''}") for i in range(100)]
+    rows += [(200, "http://c.com/?p7=2"), (201, "http://c.com/y"), (202, "http://c.com/")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, {"net/": "block", "org/": "allow"}, default="none").collect()}
+    assert (got[200], got[201], got[202]) == ("block", "allow", "none")
