@@ -34,16 +34,14 @@ def tokens(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _seeds(words: str) -> Column:
-    """Hashes of every window of ``words`` under every mask, with the window's place.
-    Texts shorter than a window have none."""
-    places = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN)).otherwise(F.array().cast("array<int>"))
-
-    def under(mask: int) -> Column:
-        looked_at = lambda i: (F.get(F.col(words), i + at) for at in MASKS[mask])
-        return F.transform(places, lambda i: F.struct(F.xxhash64(F.lit(mask), *looked_at(i)).alias("seed"), i.alias("at")))
-
-    return F.concat(*map(under, range(len(MASKS))))
+def _seeds(texts: DataFrame, key: str, words: str) -> DataFrame:
+    """``key``, ``seed`` and ``at``: the hashes of every window of ``words`` under every mask,
+    with the window's place.  Texts shorter than a window have none."""
+    last = F.size(words) - SPAN
+    windows = texts.select(key, words, F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+    # Plain columns instead of a function over an array, which Spark would not compile.
+    under = [F.xxhash64(F.lit(i), *[F.get(F.col(words), F.col("at") + x) for x in mask]) for i, mask in enumerate(MASKS)]
+    return windows.select(key, F.explode(F.array(*under)).alias("seed"), "at")
 
 
 def _runs(words: str, size: int) -> Column:
@@ -81,15 +79,17 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     parts, run = _parts()
     short = items.filter(F.size("item").between(LEAST, PASSAGE))
     runs = [r.run for r in short.select(run.alias("run")).distinct().collect()]  # two and three at most
-    seeds = items.select("item_id", F.explode(_seeds("item")).alias("s")).union(short.select("item_id", F.explode(parts).alias("s")))
-    seeds = seeds.select("item_id", "s.seed", F.col("s.at").alias("item_at"))
+    seeds = _seeds(items, "item_id", "item").union(short.select("item_id", F.explode(parts).alias("s")).select("item_id", "s.*"))
+    seeds = seeds.withColumnRenamed("at", "item_at")
     seeds = materialize(seeds.groupBy("seed").agg(F.collect_set(F.struct("item_id", "item_at")).alias("from")), "seeds")
     if seeds.count() <= MAX_BROADCAST:
         seeds = F.broadcast(seeds)
 
     worded = docs.select("doc_id", tokens(F.col("text")).alias("words")).filter("doc_id is not null")
-    looked_up = F.concat(_seeds("words"), *[_runs("words", size) for size in runs])
-    hits = (worded.select("doc_id", F.explode(looked_up).alias("s")).select("doc_id", "s.seed", "s.at").join(seeds, "seed")
+    looked_up = _seeds(worded, "doc_id", "words")
+    for size in runs:
+        looked_up = looked_up.union(worded.select("doc_id", F.explode(_runs("words", size)).alias("s")).select("doc_id", "s.*"))
+    hits = (looked_up.join(seeds, "seed")
             .select("doc_id", "at", F.explode("from").alias("f"))
             .select("doc_id", "f.item_id", (F.col("at") - F.col("f.item_at")).alias("shift")).distinct())
     hits = materialize(hits, "hits")
