@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.encoding import slices
-from pitchside.llm.rows import judged
+from pitchside.llm.rows import batches_of, judged
 from pitchside.llm.words import hash_words, mix, shingles
 from pitchside.operators.components import connected_components
 from pitchside.session import materialize, ship_python_code
@@ -35,6 +35,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 #: Points drawn at once, which bounds the memory of a task.
 POINTS = 200_000
+#: Texts or pairs of shingle lists that Python holds at once.
+BATCH = 1000
 
 
 def bag(shingle: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -216,7 +218,11 @@ def find_groups(docs: DataFrame) -> DataFrame:
     groups of all its rows.  Rows without a doc_id are left out, and other columns
     are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
+    with batches_of(docs.sparkSession, BATCH):
+        return _find_groups(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null"))
+
+
+def _find_groups(docs: DataFrame) -> DataFrame:
     signed = materialize(sign_documents(docs), "signatures")
     prints = ["print_a", "print_b"]
     classes = materialize(

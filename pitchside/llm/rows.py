@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,3 +20,16 @@ def judged(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     found = verdicts.withColumnsRenamed({"id": "of_id", "text_hash": "of_hash"})
     same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
     return whole_rows(docs).join(found, same, how)
+
+
+@contextmanager
+def batches_of(spark: SparkSession, rows: int):
+    """Hand at most so many rows at once to Python in all that runs meanwhile.  Rows with
+    long arrays or texts otherwise fill much memory on both sides."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
