@@ -5,9 +5,11 @@ whose components agree between two documents with a probability equal to their
 weighted Jaccard similarity, are cut into bands; documents that share a band are
 compared.  Documents with equal multisets are one from the start.
 
-Every document is first compared with one other, the smallest that it shares a bucket
-with.  In buckets that still hold different groups after that, all documents meet one
-more.  What then belongs together is known; only pairs that are still in
+Every document is first compared with one other that it shares a bucket with: the one
+with the smallest share of shingles that no other document has.  Copies that were edited
+apart from each other are all close to their source, whose text lives on in them, but not
+always to each other.  In buckets that still hold different groups after that, all
+documents meet one more.  What then belongs together is known; only pairs that are still in
 different groups are compared after that, and only if the similarity asked for is
 still possible: by their sizes, by the shingles that each shares with any document at
 all, and because two similar documents share one of their rarest shingles.  So a
@@ -229,8 +231,8 @@ def _find_groups(docs: DataFrame) -> DataFrame:
         signed.filter("size > 0").groupBy(*prints).agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("size").alias("size")), "texts")
 
     keyed = classes.select("doc_id", "size", F.explode("bands").alias("band"))
-    hubs = keyed.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    buckets = materialize(keyed.join(hubs, "band"), "buckets")
+    shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    buckets = materialize(keyed.join(shared, "band"), "buckets")
     candidates = buckets.select("doc_id").distinct()
     lists = materialize(shingle_lists(docs.join(candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
 
@@ -242,9 +244,11 @@ def _find_groups(docs: DataFrame) -> DataFrame:
         "doc_id", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
     sizes = materialize(sizes.filter(F.col("common") >= SIMILARITY * F.col("size") - 1e-6), "sizes")
 
-    pairs = buckets.filter("doc_id <> hub").groupBy(F.col("doc_id").alias("a")).agg(F.min("hub").alias("b"))
-    pairs = (pairs.join(sizes.alias("x"), F.col("a") == F.col("x.doc_id")).join(sizes.alias("y"), F.col("b") == F.col("y.doc_id"))
-             .filter(_possible("x", "y")).select("a", "b"))
+    known = buckets.select("band", "doc_id").join(sizes, "doc_id")
+    hub = F.struct((F.col("common") / F.col("size")).alias("shared"), F.bitwise_not("doc_id").alias("order"), "doc_id", "size", "common")
+    hubs = known.groupBy("band").agg(F.max(hub).alias("hub")).select("band", "hub.*")
+    met = known.alias("x").join(hubs.alias("y"), "band").filter((F.col("x.doc_id") != F.col("y.doc_id")) & _possible("x", "y"))
+    pairs = met.groupBy(F.col("x.doc_id").alias("a")).agg(F.max(F.struct("y.shared", "y.order", "y.doc_id")).alias("hub")).select("a", F.col("hub.doc_id").alias("b"))
     links = materialize(verify_pairs(pairs, lists), "links")
 
     # Near copies that differ too much from their first partner meet one more in each bucket.
