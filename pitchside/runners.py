@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.config import APP_CONFIG, LEAGUES, SCRIPT_CONFIG, DraftConfig
 from pitchside.operators.teams import preset_targets
-from pitchside.plans import balance, coaches, fairness, history, late_signups, season
+from pitchside.plans import balance, coaches, fairness, history, late_signups, season, siblings
 from pitchside.plans import evaluations as E
 from pitchside.plans import registrations as R
 from pitchside.plans import reports as P
@@ -374,6 +374,11 @@ def head_coach_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return coaches.head_coach_assignment(_draft(spark, folder))
 
 
+def sibling_draft(spark: SparkSession, folder: str) -> DataFrame:
+    """The draft with every family's children of one league on one team."""
+    return siblings.sibling_draft(_draft(spark, folder))
+
+
 def coach_child_team_check(spark: SparkSession, folder: str) -> DataFrame:
     """Children of volunteers who are the only possible head coach of their team."""
     return coaches.coach_child_team_check(_draft(spark, folder))
@@ -475,6 +480,7 @@ __all__ = [
     "near_name_links",
     "rating_estimate_for_unrated",
     "sibling_team_splits",
+    "sibling_draft",
     "late_signup_placement",
     "balanced_teams",
     "head_coach_assignment",
