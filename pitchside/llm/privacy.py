@@ -41,6 +41,8 @@ LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 # No backtracking can help these, so none is allowed: it would take long on long numbers.
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+#: The middle of every IP address; a search for it skips from dot to dot.
+IP_MIDDLE = re.compile(r"\.[0-9]++\.[0-9]++\.[0-9]")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[^0-9]+")
@@ -70,7 +72,7 @@ def passes_luhn(digits: str) -> bool:
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by kind as in KINDS, then by start."""
     found = [("email", a, b) for a, b in _emails(text)]
-    for m in IP.finditer(text):
+    for m in IP.finditer(text) if IP_MIDDLE.search(text) else ():
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
