@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from pitchside.operators.balancing import balance_teams
+from pitchside.operators.balancing import balance_teams, even_out, even_out_all
 from pitchside.plans.balance import balanced_teams
 from pitchside.plans.draft import build_draft
 from pitchside.sources.tables import load_folder
@@ -62,6 +62,17 @@ def test_no_swap_is_left(spark, limit):
     assert any(moved[k] != t for k, t in ((("split", i + 1), i // 6 + 1) for i in range(24)))
 
 
+def test_one_meeting_settles_all_its_teams():
+    pick = random.Random(6)
+    rate = lambda: [pick.randint(2, 10) * 500_000 for _ in range(9)]
+    teams = [
+        {"team": i, "rated": 9, "total": sum(r), "players": [{"rating": x, "rank": 9 * i + j, "kind": 0} for j, x in enumerate(r)]}
+        for i, r in ((i, rate()) for i in range(20))
+    ]
+    assert even_out_all(teams) > 0
+    assert not any(even_out(a, b) for a in teams for b in teams if a is not b)
+
+
 def test_whole_draft(spark, data_dir):
     rows = balanced_teams(build_draft(load_folder(spark, f"{data_dir}/odd"))).collect()
     assert any(r.team != r.drafted_team for r in rows)
