@@ -51,3 +51,10 @@ def test_golden_team_means(spark):
 def test_golden_rejects_nothing(spark):
     d = build_draft(golden(spark))
     assert d.rejects.count() == 0
+
+
+def test_columns_that_nobody_reads_are_left_out(spark):
+    whole, lean = build_draft(golden(spark)), build_draft(golden(spark), columns=())
+    assert not {"notes", "account_email", "first_name"} & set(lean.teams.columns)
+    key = ["league", "rank", "registration_id", "head_coach2", "team"]
+    assert sorted(map(str, lean.teams.select(*key).collect())) == sorted(map(str, whole.teams.select(*key).collect()))
