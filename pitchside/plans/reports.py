@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.config import BRACKETS, COED_LEAGUES, LEAGUES, NO_COACH, SCRIPT
@@ -54,6 +54,18 @@ def _positioned(df: DataFrame, order, d: Draft) -> DataFrame:
     )
 
 
+def _positioned_by_league(df: DataFrame, order, d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
+    """Number rows 1.. within each club and season, one league after the other and each in
+    the given order.  ``df`` holds the whole ``leagues``, so their sizes tell where each one
+    starts, and no row leaves its league's task."""
+    earlier = Window.partitionBy(*SCOPE).orderBy("league").rowsBetween(Window.unboundedPreceding, -1)
+    starts = select_leagues(d.goals, leagues).select(
+        *[F.col(c).alias(f"{c}_of") for c in LEAGUE_KEY], F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    placed = rank_within(df, list(LEAGUE_KEY), order, "place", "int", largest=d.league_rows, single_task_limit=d.cfg.single_task_limit)
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in LEAGUE_KEY]
+    return placed.join(starts, same).withColumn("position", (F.col("start") + F.col("place")).cast("int"))
+
+
 def roster_view(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
     rows = select_leagues(d.teams, leagues)
     order = [
@@ -71,6 +83,10 @@ ROSTER_EXPORT_COLUMNS = (
     "rating", "age", "parent_name", "parent_phone", "parent_email", "notes",
     "head_coach", "coach_email",
 )
+#: What the draft must keep for them.
+ROSTER_EXPORT_SOURCES = (
+    "first_name", "last_name", "parent_name", "account_phone", "account_email", "notes", "coach_email",
+)
 
 
 def roster_export(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
@@ -79,11 +95,11 @@ def roster_export(d: Draft, leagues: Sequence[str] = LEAGUES) -> DataFrame:
         "parent_phone", F.col("account_phone")
     ).withColumn("parent_email", F.col("account_email"))
     order = [
-        F.col("league").asc(), F.col("team").asc(), F.col("head_coach").desc_nulls_last(),
+        F.col("team").asc(), F.col("head_coach").desc_nulls_last(),
         F.col("rating").desc_nulls_last(), F.col("age").desc_nulls_last(),
         F.col("last_name").asc_nulls_last(), F.col("rank").asc(),
     ]
-    return _positioned(rows, order, d).select(*ROSTER_EXPORT_COLUMNS)
+    return _positioned_by_league(rows, order, d, leagues).select(*ROSTER_EXPORT_COLUMNS)
 
 
 def split_roster_counts(roster: DataFrame) -> DataFrame:
