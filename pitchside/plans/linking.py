@@ -12,12 +12,14 @@ distance of each pair is reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.text import player_key
 from pitchside.plans.evaluations import LINK_KEY, _current_keys
+from pitchside.operators.teams import SCOPE
 from pitchside.operators.versions import distinct_evaluations
+from pitchside.session import materialize
 from pitchside.sources.tables import DraftInputs
 
 
@@ -33,29 +35,37 @@ def _variants_sql(column: str, max_deletions: int) -> str:
     return f"array_distinct(concat(array({column}), {one}, {two}))"
 
 
+def _code(text) -> Column:
+    """A number for a text in its club and season."""
+    return F.xxhash64(*SCOPE, text)
+
+
 def near_name_links(inputs: DraftInputs, max_deletions: int = 1) -> DataFrame:
     """First-sheet evaluations without an exact key match, paired with every
     registration of the same club and season whose key is linked (see module
     docstring); ``closest`` marks the nearest registrations by edit distance."""
-    regs = _current_keys(inputs).where(F.col("player_key") != "")
+    regs = materialize(_current_keys(inputs).where(F.col("player_key") != "").select("registration_id", *LINK_KEY), "registration-keys")
     evals = distinct_evaluations(inputs.evaluations).withColumn(
         "player_key", player_key(F.col("player_first_name"), F.col("player_last_name"))
     )
     unmatched = evals.join(regs.select(*LINK_KEY), list(LINK_KEY), "left_anti").where(
         F.col("player_key") != ""
     )
-    variants = F.expr(_variants_sql("player_key", max_deletions))
-    reg_v = regs.select(
-        "club", "season_year", "registration_id",
-        F.col("player_key").alias("registration_key"),
-        F.explode(variants).alias("variant"),
-    )
-    eval_v = unmatched.select(
-        "workbook", "sheet", "sheet_row", "club", "season_year",
-        F.col("player_key").alias("evaluation_key"),
-        F.explode(variants).alias("variant"),
-    )
-    pairs = eval_v.join(reg_v, ["club", "season_year", "variant"]).drop("variant").distinct()
+    unmatched = materialize(unmatched.select(
+        "workbook", "sheet", "sheet_row", *SCOPE, F.col("player_key").alias("evaluation_key"), _code("player_key").alias("evaluation")
+    ), "unmatched-evaluations")
+    regs = regs.select(
+        "registration_id", *SCOPE, F.col("player_key").alias("registration_key"), _code("player_key").alias("registration"))
+
+    def coded(rows: DataFrame, key: str, code: str) -> DataFrame:
+        variants = F.transform(F.expr(_variants_sql(key, max_deletions)), _code)
+        return rows.select(code, F.explode(variants).alias("variant"))
+
+    # Variants are many, so only their codes are moved; the texts then confirm each link.
+    found = coded(unmatched, "evaluation_key", "evaluation").distinct().join(
+        coded(regs, "registration_key", "registration"), "variant").select("evaluation", "registration").distinct()
+    linked = F.arrays_overlap(*(F.expr(_variants_sql(c, max_deletions)) for c in ("evaluation_key", "registration_key")))
+    pairs = unmatched.join(found, "evaluation").join(regs, ["registration", *SCOPE]).where(linked).drop("evaluation", "registration").distinct()
     scored = pairs.withColumn("distance", F.levenshtein("evaluation_key", "registration_key"))
     best = scored.groupBy("workbook", "sheet", "sheet_row").agg(F.min("distance").alias("best"))
     return scored.join(best, ["workbook", "sheet", "sheet_row"]).select(
