@@ -21,20 +21,25 @@ def leniency(ratings: DataFrame) -> DataFrame:
 
     Level of the players and leniency are chosen so that rating - level - leniency is
     smallest in squares, with CAUTION times the squared leniency added.  With every
-    level put in, a linear system over the evaluators remains.  It is solved by conjugate
-    gradients: each step is one pass over the shared players, and steps end when the
-    rest proves the error to be below TOLERANCE.
+    level put in, a linear system over the evaluators remains, with a weight for every two
+    of them who share players.  It is solved by conjugate gradients: each step is one pass
+    over these weights, not over the players, and steps end when the rest proves the error
+    to be below TOLERANCE.
     """
     each = ratings.groupBy(*PLAYER, "judge").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    shared = each.groupBy(*PLAYER).agg(F.count("*").alias("judges"), (F.sum("total") / F.sum("n")).alias("mean")).where("judges > 1")
+    shared = each.groupBy(*PLAYER).agg(F.count("*").alias("judges"), F.sum("n").alias("all"), (F.sum("total") / F.sum("n")).alias("mean")).where("judges > 1")
     each = materialize(each.join(shared, PLAYER), "shared-players")
     state = each.groupBy(*EVALUATOR).agg(F.sum(F.col("total") - F.col("n") * F.col("mean")).alias("rest")).select(
         *EVALUATOR, F.lit(0.0).alias("leniency"), "rest", F.col("rest").alias("way"))
+    others = each.select(*PLAYER, F.col("judge").alias("other"), F.col("n").alias("n_other"))
+    weight = F.sum(F.col("n") * F.col("n_other") / F.col("all")).alias("weight")
+    weights = materialize(each.join(others, PLAYER).groupBy(*EVALUATOR, "other").agg(weight), "shared-weights")
     while True:
-        on_way = each.select(*PLAYER, "judge", "n").join(state.select(*EVALUATOR, "way"), EVALUATOR)
-        means = on_way.groupBy(*PLAYER).agg((F.sum(F.col("n") * F.col("way")) / F.sum("n")).alias("mean"))
-        pull = on_way.join(means, PLAYER).groupBy(*EVALUATOR).agg(F.sum(F.col("n") * (F.col("way") - F.col("mean"))).alias("pull"))
-        state = materialize(state.join(pull, EVALUATOR).withColumn("pull", F.col("pull") + CAUTION * F.col("way")), "leniency")
+        ways = state.select("club", F.col("judge").alias("other"), F.col("way").alias("other_way"))
+        pull = weights.join(ways, ["club", "other"]).groupBy(*EVALUATOR).agg(
+            F.sum("weight").alias("own"), F.sum(F.col("weight") * F.col("other_way")).alias("drawn"))
+        pulled = (F.col("own") + CAUTION) * F.col("way") - F.col("drawn")
+        state = materialize(state.join(pull, EVALUATOR).withColumn("pull", pulled).drop("own", "drawn"), "leniency")
         product = lambda a, b: F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0.0))
         rest, along, across, pulls = state.agg(product("rest", "rest"), product("way", "pull"), product("rest", "pull"), product("pull", "pull")).first()
         if rest <= (TOLERANCE * CAUTION) ** 2:
